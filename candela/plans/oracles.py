@@ -1,0 +1 @@
+"""Reference SQL (filled in below)."""
