@@ -84,15 +84,18 @@ bucketed AS (
             + to_hours(CAST(floor(hour(open_time) / 4) * 4 AS BIGINT)) AS bar_start
   FROM curated
 ),
-bars AS (
+bars_raw AS (
   SELECT venue, pair, bar_start,
-         arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
-         max(high) AS high, min(low) AS low,
-         arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
-         coalesce(sum(volume), 0.0) AS volume,
+         arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS o,
+         max(high) AS h, min(low) AS l,
+         arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS c,
+         coalesce(sum(volume), 0.0) AS v,
          count(*) AS hours
   FROM bucketed
   GROUP BY venue, pair, bar_start
-  HAVING open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+),
+bars AS (
+  SELECT venue, pair, bar_start, o AS open, h AS high, l AS low, c AS close, v AS volume, hours
+  FROM bars_raw WHERE o IS NOT NULL AND h IS NOT NULL AND l IS NOT NULL AND c IS NOT NULL
 )
 """

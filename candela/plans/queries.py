@@ -191,6 +191,14 @@ def labelled_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(labelled(spark, folder), f"{out}/dataset", sort_by=KEYS)
 
 
+def _complete_row():
+    """A row that enters the labelled dataset: binary label and all features."""
+    cond = F.col("label").isNotNull()
+    for c in FEATURE_COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def label_balance_report(spark, folder):
     f = frame(spark, folder)
     counts = f.groupBy(*SERIES).agg(
@@ -198,10 +206,7 @@ def label_balance_report(spark, folder):
         F.sum((F.col("label_ternary") == 1).cast("long")).alias("up"),
         F.sum((F.col("label_ternary") == -1).cast("long")).alias("down"),
         F.sum((F.col("label_ternary") == 0).cast("long")).alias("neutral"),
-        F.sum(
-            (F.col("label").isNotNull()
-             & F.greatest(*[F.col(c).isNull() for c in FEATURE_COLUMNS]) == F.lit(False)).cast("long")
-        ).alias("kept"),
+        F.sum(_complete_row().cast("long")).alias("kept"),
     )
     return counts.withColumn(
         "up_share", F.try_divide(F.col("up").cast("double"), (F.col("up") + F.col("down")).cast("double"))

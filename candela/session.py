@@ -18,8 +18,11 @@ def shared_dir(spark: SparkSession) -> str:
     folder of its own (single machine, so local disk is shared); a cluster
     session must name one.
     """
-    current = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -28,7 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="candela-")
     spark.conf.set(_CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 
