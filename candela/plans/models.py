@@ -1 +1,141 @@
-"""Walk-forward model fits (filled in below)."""
+"""Model-validation queries: walk-forward fits, predictions, evaluation and
+the whole backtest job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candela.config import FEATURE_COLUMNS, ModelParams, StrategyParams, ValidationParams
+from candela.functions.scalar import proba_signal
+from candela.operators import models, reports, scaling
+from candela.operators.metrics import accuracy_and_auc
+from candela.plans import pipeline as pl
+from candela.plans import queries as q
+from candela.session import job_dir
+from candela.sources.files import write_table
+
+PREDICTION_COLUMNS = ("venue", "pair", "fold", "model", "bar_start", "label", "proba", "pred")
+
+
+def scaled_folds(labelled: DataFrame, params: ValidationParams = ValidationParams()) -> DataFrame:
+    """Eligible series only (gate before folds), z-scored with train-only
+    statistics per (series, fold), with next_return kept for the strategy."""
+    f = pl.folds(labelled, params)
+    return scaling.standard_scaled(f, pl.FOLD_KEYS, FEATURE_COLUMNS)
+
+
+def stored_scaled(spark: SparkSession, scaled: DataFrame, out: str) -> DataFrame:
+    """The scaled folds written once, sorted by group so each per-group read
+    prunes row groups; model fits read this instead of recomputing features."""
+    return write_table(scaled, f"{out}/scaled", cluster_by=["venue", "pair"],
+                       sort_by=["venue", "pair", "fold", "bar_start"])
+
+
+def predictions(spark: SparkSession, scaled: DataFrame, out: str,
+                which: tuple[str, ...] = ("LogisticRegression", "RandomForest", "GBT"),
+                params: ModelParams = ModelParams()) -> DataFrame:
+    parts = []
+    if "LogisticRegression" in which:
+        parts.append(models.logistic_predictions(scaled, FEATURE_COLUMNS, params))
+    if "RandomForest" in which:
+        parts.append(models.mllib_predictions(
+            scaled, FEATURE_COLUMNS, lambda: models.random_forest(params), "RandomForest",
+            f"{out}/rf", params))
+    if "GBT" in which:
+        parts.append(models.mllib_predictions(
+            scaled, FEATURE_COLUMNS, lambda: models.boosted_trees(params), "GBT",
+            f"{out}/gbt", params))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def _model_query(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    out = job_dir(spark, f"walk_forward_{name.lower()}")
+    scaled = stored_scaled(spark, scaled_folds(q.labelled(spark, folder)), out)
+    return predictions(spark, scaled, out, (name,)).select(*PREDICTION_COLUMNS)
+
+
+def logistic_regression_walk_forward(spark, folder):
+    return _model_query(spark, folder, "LogisticRegression")
+
+
+def random_forest_walk_forward(spark, folder):
+    return _model_query(spark, folder, "RandomForest")
+
+
+def boosted_trees_walk_forward(spark, folder):
+    return _model_query(spark, folder, "GBT")
+
+
+def prediction_table(spark: SparkSession, labelled: DataFrame, out: str,
+                     validation: ValidationParams = ValidationParams(),
+                     params: ModelParams = ModelParams(),
+                     strategy: StrategyParams = StrategyParams()) -> DataFrame:
+    """All three models' test-row predictions with next_return and signal,
+    written once and read back."""
+    scaled = stored_scaled(spark, scaled_folds(labelled, validation), out)
+    preds = predictions(spark, scaled, out, params.names, params)
+    rets = scaled.filter(F.col("role") == "test").select(*pl.FOLD_KEYS, "bar_start", "next_return")
+    table = preds.join(rets, [*pl.FOLD_KEYS, "bar_start"], "left").withColumn(
+        "signal", proba_signal("proba", strategy.buy_threshold, strategy.sell_threshold))
+    return write_table(table.select(*PREDICTION_COLUMNS, "next_return", "signal"), f"{out}/predictions",
+                       sort_by=[*pl.MODEL_KEYS, "bar_start"])
+
+
+def walk_forward_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "walk_forward_predictions")
+    return prediction_table(spark, q.labelled(spark, folder), out)
+
+
+def walk_forward_evaluation(spark, folder):
+    preds = walk_forward_predictions(spark, folder)
+    return accuracy_and_auc(preds, pl.MODEL_KEYS).select(*pl.MODEL_KEYS, "accuracy", "auc")
+
+
+def backtest(spark: SparkSession, labelled: DataFrame, out: str,
+             validation: ValidationParams = ValidationParams(),
+             params: ModelParams = ModelParams(),
+             strategy: StrategyParams = StrategyParams()) -> dict[str, DataFrame]:
+    """Whole validation job; writes and returns every report table."""
+    preds = prediction_table(spark, labelled, out, validation, params, strategy)
+    fold_table = pl.folds(labelled, validation)
+    metrics = write_table(accuracy_and_auc(preds, pl.MODEL_KEYS), f"{out}/metrics")
+    roi_rows = write_table(pl.roi_report(fold_table, preds, strategy), f"{out}/roi")
+    averages = write_table(reports.roi_averages(roi_rows, pl.SERIES), f"{out}/roi_averages")
+    cells = write_table(reports.roi_cells(averages, pl.SERIES), f"{out}/roi_table")
+    return {
+        "predictions": preds,
+        "metrics": metrics,
+        "model_averages": reports.model_averages(metrics),
+        "roi": roi_rows,
+        "roi_averages": averages,
+        "roi_table": cells,
+        "roi_abs_max": reports.roi_abs_max(cells),
+    }
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Folds, scaling, three models, metrics and ROI against buy-and-hold and
+    the RSI rule; returns the model-by-series ROI table in long form."""
+    out = job_dir(spark, "walk_forward_backtest")
+    return backtest(spark, q.labelled(spark, folder), out)["roi_table"]
+
+
+def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed to ROI table: each stage's table is written and the next stage
+    reads it, so a lost executor only recomputes from the last stored table."""
+    from candela.operators import curation
+    from candela.sources.market import read_candles, table_path
+    out = job_dir(spark, "feed_to_report")
+    good, bad = curation.split_curated(read_candles(spark, table_path(folder, "candles")))
+    write_table(bad, f"{out}/quarantine")
+    curated = write_table(good, f"{out}/curated", cluster_by=list(pl.SERIES),
+                          sort_by=["venue", "pair", "open_time"])
+    bars = write_table(pl.bars(curated), f"{out}/bars", partition_by=["pair"],
+                       cluster_by=list(pl.SERIES), sort_by=["venue", "bar_start"])
+    labelled = write_table(pl.dataset(pl.series_frame(bars)), f"{out}/dataset",
+                           sort_by=["venue", "pair", "bar_start"])
+    return backtest(spark, labelled, out)["roi_table"]
