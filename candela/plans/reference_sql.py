@@ -625,3 +625,9 @@ WIDE_EXPORT_BARS_SQL = _with(_WIDE_LONG, _WIDE_BARS) + "SELECT * FROM wide_bars"
 WIDE_EXPORT_FEATURE_MATRIX_SQL = _with(
     _WIDE_LONG, _WIDE_BARS, features_sql("wide_bars", ("symbol",), "datetime")
 ) + f"SELECT symbol, datetime, {_F} FROM features"
+
+# Bars of the stream job: deliveries more than 25 hours after their hour are
+# left out before curation.
+_ON_TIME_CURATED = CURATED_CANDLES_SQL.replace(
+    "  FROM candles\n", "  FROM candles WHERE ingested_at <= open_time + INTERVAL 25 HOUR\n", 1)
+RESAMPLE_BARS_STREAM_SQL = _with(_ON_TIME_CURATED + "," + FOUR_HOUR_BARS_SQL) + "SELECT * FROM bars"

@@ -1 +1,105 @@
-"""Streaming and incremental jobs (filled in below)."""
+"""Incremental jobs: merging a batch of deliveries into the stored candle
+table, and refreshing stored bars from new deliveries with resume."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candela.operators import curation, incremental
+from candela.sources import store
+from candela.sources.market import read_candles, table_path
+from candela.session import job_dir
+
+CUTOFF_LAG = "INTERVAL 7 DAYS"
+
+
+def cutoff(candles: DataFrame):
+    """Latest ingested_at minus seven days (a one-row aggregate)."""
+    return candles.agg(F.max("ingested_at") - F.expr(CUTOFF_LAG)).first()[0]
+
+
+def merge_batch(spark: SparkSession, batch_rows: DataFrame, store_dir: str, batch_name: str) -> bool:
+    """Merges one batch of deliveries into the stored candle table; a batch
+    already recorded as applied is skipped. Returns whether it was applied."""
+    log = f"{store_dir}/applied"
+    if store.applied(spark, log, batch_name):
+        return False
+    path = f"{store_dir}/versions"
+    batch = incremental.version_rows(batch_rows).persist()
+    try:
+        days = [r[0] for r in batch.select("day").distinct().collect()]
+        stored = store.read(spark, path, incremental.CANDLE_STORE_SCHEMA).filter(F.col("day").isin(days))
+        incremental.upsert_versions(incremental.merge_versions(stored, batch), path)
+    finally:
+        batch.unpersist()
+    store.mark_applied(spark, log, batch_name)
+    return True
+
+
+def candle_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored table from deliveries before the cutoff, then the later
+    deliveries merged in as one batch; returns the curated table."""
+    candles = read_candles(spark, table_path(folder, "candles"))
+    cut = cutoff(candles)
+    store_dir = job_dir(spark, "candle_upsert_merge")
+    before = candles.filter(F.col("ingested_at") < F.lit(cut))
+    incremental.upsert_versions(incremental.version_rows(before), f"{store_dir}/versions")
+    batch = candles.filter(F.col("ingested_at") >= F.lit(cut))
+    merge_batch(spark, batch, store_dir, f"from-{cut:%Y%m%dT%H%M%S}")
+    return incremental.curated_view(
+        store.read(spark, f"{store_dir}/versions", incremental.CANDLE_STORE_SCHEMA))
+
+
+def build_bars(spark: SparkSession, rows: DataFrame, store_dir: str) -> None:
+    """Initial bar table from a set of deliveries."""
+    from candela.operators.bars import four_hour_bars
+    bars = four_hour_bars(curation.curated_candles(rows)).withColumn("complete", F.lit(True)) \
+        .withColumn("day", F.to_date("bar_start"))
+    incremental.upsert_bars(bars, f"{store_dir}/bars")
+
+
+def refresh_bars(spark: SparkSession, candles: DataFrame, store_dir: str, since,
+                 max_chunks: int | None = None) -> int:
+    """Applies deliveries from ``since`` on, one ingestion day at a time. A
+    chunk rebuilds the buckets its rows touch from every delivery so far,
+    upserts them and is then recorded; recorded chunks are skipped, so a
+    stopped refresh resumes where it ended. Returns chunks applied now."""
+    new = candles.filter(F.col("ingested_at") >= F.lit(since))
+    # One value per ingestion day: a short list.
+    days = sorted(r[0] for r in new.select(F.to_date("ingested_at")).distinct().collect())
+    log = f"{store_dir}/applied"
+    done = 0
+    for day in days:
+        name = f"day-{day:%Y%m%d}"
+        if store.applied(spark, log, name):
+            continue
+        if max_chunks is not None and done >= max_chunks:
+            break
+        end = F.date_add(F.lit(day), 1).cast("timestamp_ntz")
+        chunk = new.filter(F.to_date("ingested_at") == F.lit(day))
+        buckets = incremental.touched_buckets(chunk)
+        so_far = candles.filter(F.col("ingested_at") < end)
+        rows = (so_far.withColumn("_npair", curation.normalise_pair("pair"))
+                .withColumn("_bucket", F.window("open_time", "4 hours").start)
+                .join(buckets.select(F.col("venue").alias("_v"), F.col("pair").alias("_p"),
+                                     F.col("bar_start").alias("_b")),
+                      (F.col("venue") == F.col("_v")) & (F.col("_npair") == F.col("_p"))
+                      & (F.col("_bucket") == F.col("_b")), "left_semi")
+                .drop("_npair", "_bucket"))
+        curated = curation.curated_candles(rows)
+        incremental.upsert_bars(incremental.rebuilt_bars(curated, buckets), f"{store_dir}/bars")
+        store.mark_applied(spark, log, name)
+        done += 1
+    return done
+
+
+def resumable_bar_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars stored from deliveries before the cutoff, then refreshed from the
+    later deliveries; returns the refreshed bar table."""
+    candles = read_candles(spark, table_path(folder, "candles"))
+    cut = cutoff(candles)
+    store_dir = job_dir(spark, "resumable_bar_refresh")
+    build_bars(spark, candles.filter(F.col("ingested_at") < F.lit(cut)), store_dir)
+    refresh_bars(spark, candles, store_dir, cut)
+    return incremental.bar_view(store.read(spark, f"{store_dir}/bars", incremental.BAR_STORE_SCHEMA))
