@@ -446,7 +446,7 @@ EQUITY_CURVE_SQL = pipeline_sql(
     "SELECT venue, pair, fold, model, bar_start, CAST(position AS INTEGER) AS position, ret, equity "
     "FROM equity WHERE model <> 'STS'")
 STRATEGY_ROI_SQL = pipeline_sql("SELECT * FROM model_roi WHERE model <> 'STS'")
-TRADE_COST_SUMMARY_SQL = pipeline_sql("""
+TRADE_COST_SUMMARY_SELECT = ("""
 SELECT venue, pair, fold, model, CAST(sum(trade) AS BIGINT) AS trades,
   CASE WHEN max(CASE WHEN trade = 1 AND prev_equity IS NULL THEN 1 ELSE 0 END) = 0 THEN
     coalesce(sum(CASE WHEN trade = 1 THEN prev_equity * CAST(0.001 AS DOUBLE) END), 0.0) END AS fees,
@@ -457,18 +457,20 @@ FROM (SELECT *, CASE WHEN row_number() OVER w = 1 THEN CAST(1000 AS DOUBLE) ELSE
       WINDOW w AS (PARTITION BY venue, pair, fold, model ORDER BY bar_start))
 GROUP BY venue, pair, fold, model
 """)
+TRADE_COST_SUMMARY_SQL = pipeline_sql(TRADE_COST_SUMMARY_SELECT)
 BUY_HOLD_ROI_SQL = pipeline_sql("SELECT * FROM bh_roi")
 RSI_STRATEGY_ROI_SQL = pipeline_sql("SELECT * FROM model_roi WHERE model = 'STS'")
 STRATEGY_ROI_REPORT_SQL = pipeline_sql("SELECT * FROM roi_report")
-MODEL_AVERAGES_SQL = pipeline_sql("""
+MODEL_AVERAGES_SELECT = ("""
 SELECT model, count(*) AS groups, avg(accuracy) AS mean_accuracy, avg(auc) AS mean_auc,
   CAST(row_number() OVER (ORDER BY avg(auc) DESC NULLS LAST, model) AS INTEGER) AS rank
 FROM metrics GROUP BY model
 """)
+MODEL_AVERAGES_SQL = pipeline_sql(MODEL_AVERAGES_SELECT)
 ROI_AVERAGES_SQL = pipeline_sql("SELECT model, venue, pair, mean_roi, folds_used, rank FROM roi_ranked")
 ROI_PIVOT_TABLE_SQL = pipeline_sql("SELECT model, venue, pair, roi_cell, avg_roi FROM roi_pivot")
 ROI_ABS_MAX_SQL = pipeline_sql("SELECT max(abs(roi_cell)) AS abs_max, count(roi_cell) AS cells FROM roi_pivot")
-APPROX_AUC_BINNED_SQL = pipeline_sql("""
+APPROX_AUC_BINNED_SELECT = ("""
 SELECT venue, pair, fold, model, CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg,
   CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN
     sum(pos * (neg_below + neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE)) END
@@ -482,6 +484,7 @@ FROM (
         FROM signals GROUP BY ALL))
 GROUP BY venue, pair, fold, model
 """)
+APPROX_AUC_BINNED_SQL = pipeline_sql(APPROX_AUC_BINNED_SELECT)
 
 
 # ---- curation and quality -----------------------------------------------------
