@@ -303,8 +303,22 @@ def rsi_strategy_roi(spark, folder):
     return pl.rsi_strategy_roi(fold_table(spark, folder))
 
 
+def stored_test_rows(spark: SparkSession, folder: str,
+                     params: ValidationParams = ValidationParams()) -> DataFrame:
+    """Test rows of the fold table, written once under the job folder and read
+    back. The ROI report reads them three times (scored models, buy-and-hold,
+    the RSI rule); storing them runs curation, bars and the feature windows
+    once instead of once per branch, and a lost executor recomputes from the
+    stored rows. Test rows are bounded per series (folds x test size), so the
+    table does not grow with the length of history."""
+    test = fold_table(spark, folder, params).filter(F.col("role") == "test")
+    out = job_dir(spark, "test_rows")
+    return write_table(test, f"{out}/test_rows", cluster_by=SERIES,
+                       sort_by=[*pl.FOLD_KEYS, "bar_start"])
+
+
 def roi_report(spark, folder) -> DataFrame:
-    f = fold_table(spark, folder)
+    f = stored_test_rows(spark, folder)
     return pl.roi_report(f, pl.stand_in_scores(f))
 
 
