@@ -82,6 +82,31 @@ def validate_header(columns: list[str], quote_length: int = QUOTE_LENGTH) -> dic
     return pairs
 
 
+# The charting tool's own CSV layout: first column ``OpenDt``, then
+# ``<BASE><QUOTE>-<field>`` such as ``BTCUSDT-open``.
+CSV_TIME_COLUMN = "OpenDt"
+_CSV_NAME = re.compile(r"^([A-Z0-9]+)-([a-z]+)$")
+
+
+def canonical_csv_names(columns: list[str], quote_length: int = QUOTE_LENGTH) -> list[str]:
+    """Names of a CSV export's columns in the canonical layout:
+    ``OpenDt`` -> ``open_dt`` and ``BTCUSDT-open`` -> ``btcusdt_open``.
+
+    The CSV rule splits each name at its ``-``, takes the field after it and
+    the pair before it (base followed by a ``quote_length`` quote). Names
+    that break the rule raise; collisions are left to :func:`validate_header`.
+    """
+    if not columns or columns[0] != CSV_TIME_COLUMN:
+        raise MalformedHeader(f"first column must be {CSV_TIME_COLUMN!r}")
+    out = [TIME_COLUMN]
+    for name in columns[1:]:
+        m = _CSV_NAME.match(name)
+        if not m or len(m.group(1)) <= quote_length or m.group(2) not in FIELDS:
+            raise MalformedHeader(f"malformed column name {name!r}")
+        out.append(f"{m.group(1).lower()}_{m.group(2)}")
+    return out
+
+
 def null_profile(wide: DataFrame) -> DataFrame:
     """Per column: present and missing counts, the row count, and whether any
     cell of the table is missing. One aggregate pass, then an unpivot."""

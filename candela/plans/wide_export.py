@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candela.config import FEATURE_COLUMNS
 from candela.operators import bars as bar_ops
 from candela.operators import wide
 from candela.plans.pipeline import series_frame
 from candela.session import job_dir
-from candela.sources.files import write_table
+from candela.sources.files import read_csv, write_table
 from candela.sources.market import read_wide_export, table_path
 
 LONG_COLUMNS = ("symbol", "datetime", "open", "high", "low", "close", "volume")
@@ -58,6 +59,33 @@ def wide_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(long, f"{out}/long", cluster_by=["symbol"], sort_by=["symbol", "datetime"])
 
 
+def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A wide export stored as headed CSV in the charting tool's layout
+    (``OpenDt``, ``BTCUSDT-open``, ...), with columns in the canonical layout.
+
+    Only the header row reaches the driver: it is checked and turned into an
+    explicit schema (hour text, then doubles), so no type inference pass runs
+    over the data and a malformed row fails the read.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    names = wide.canonical_csv_names(header)
+    schema = T.StructType(
+        [T.StructField(header[0], T.StringType())]
+        + [T.StructField(c, T.DoubleType()) for c in header[1:]]
+    )
+    raw = read_csv(spark, path, schema)
+    return raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in zip(header, names)])
+
+
+def wide_csv_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Ingest job of a CSV wide export: the same header check, quarantine,
+    reshape and write as the Parquet export, from a CSV file or folder."""
+    long, bad = long_candles(read_wide_csv(spark, path))
+    out = job_dir(spark, "wide_csv_ingest")
+    write_table(bad, f"{out}/quarantine")
+    return write_table(long, f"{out}/long", cluster_by=["symbol"], sort_by=["symbol", "datetime"])
+
+
 def first_rows_preview(spark, folder):
     """The first five rows of the long table by time, then symbol."""
     top = long_table(spark, folder).orderBy("datetime", "symbol").limit(5)
