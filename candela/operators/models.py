@@ -87,6 +87,7 @@ def random_forest(params: ModelParams = ModelParams()):
     return RandomForestClassifier(
         numTrees=params.forest_trees, maxDepth=params.forest_max_depth, impurity="gini",
         featureSubsetStrategy="sqrt", bootstrap=True, seed=params.seed,
+        maxMemoryInMB=params.forest_max_memory_mb, cacheNodeIds=True,
         featuresCol="features", labelCol="label_d")
 
 
