@@ -121,7 +121,11 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Folds, scaling, three models, metrics and ROI against buy-and-hold and
     the RSI rule; returns the model-by-series ROI table in long form."""
     out = job_dir(spark, "walk_forward_backtest")
-    return backtest(spark, q.labelled(spark, folder), out)["roi_table"]
+    # The dataset feeds both the model fits and the fold table of the ROI
+    # report: store it once so the feature windows run once.
+    labelled = write_table(q.labelled(spark, folder), f"{out}/dataset",
+                           sort_by=["venue", "pair", "bar_start"])
+    return backtest(spark, labelled, out)["roi_table"]
 
 
 def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
