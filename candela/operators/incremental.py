@@ -18,6 +18,7 @@ from candela.operators import curation
 from candela.operators.bars import BAR_COLUMNS, bucket_start, four_hour_bars
 from candela.sources import store
 
+SERIES_KEY = ["venue", "pair"]
 CANDLE_KEY = ["venue", "pair", "open_time"]
 BAR_KEY = ["venue", "pair", "bar_start"]
 
@@ -83,6 +84,18 @@ def touched_buckets(rows: DataFrame, width: str = "4 hours") -> DataFrame:
     ).distinct()
 
 
+def touched_days(buckets: DataFrame) -> list:
+    """Days of the given buckets (a bucket lies inside one day, since bucket
+    widths divide a day); one value per day, a short list per change set."""
+    return [r[0] for r in buckets.select(F.to_date("bar_start")).distinct().collect()]
+
+
+def curated_on_days(candle_store: DataFrame, days: list) -> DataFrame:
+    """Curated rows of the candle store's ``days`` partitions only, so a
+    rebuild reads the partitions its buckets lie in, not the whole store."""
+    return curated_view(candle_store.filter(F.col("day").isin(days)))
+
+
 def rebuilt_bars(curated: DataFrame, buckets: DataFrame, width: str = "4 hours") -> DataFrame:
     """Bars of the given buckets from curated candles; a bucket without a
     complete bar gets a row with ``complete`` false."""
@@ -98,8 +111,10 @@ def rebuilt_bars(curated: DataFrame, buckets: DataFrame, width: str = "4 hours")
 
 
 def upsert_versions(batch_versions: DataFrame, candle_store_path: str) -> int:
-    return store.upsert(batch_versions, candle_store_path, CANDLE_KEY, "day", CANDLE_STORE_SCHEMA)
+    return store.upsert(batch_versions, candle_store_path, CANDLE_KEY, "day", CANDLE_STORE_SCHEMA,
+                        spread_by=SERIES_KEY)
 
 
 def upsert_bars(bars: DataFrame, bar_store_path: str) -> int:
-    return store.upsert(bars, bar_store_path, BAR_KEY, "day", BAR_STORE_SCHEMA)
+    return store.upsert(bars, bar_store_path, BAR_KEY, "day", BAR_STORE_SCHEMA,
+                        spread_by=SERIES_KEY)

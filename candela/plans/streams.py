@@ -10,6 +10,7 @@ from candela.operators import curation, incremental
 from candela.sources import store
 from candela.sources.market import read_candles, table_path
 from candela.session import job_dir
+from candela.sources.files import write_table
 
 CUTOFF_LAG = "INTERVAL 7 DAYS"
 
@@ -59,39 +60,51 @@ def build_bars(spark: SparkSession, rows: DataFrame, store_dir: str) -> None:
     incremental.upsert_bars(bars, f"{store_dir}/bars")
 
 
+def _rows_of_buckets(candles: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Every delivery, of any time, whose candle lies in one of ``buckets``."""
+    keyed = buckets.select(F.col("venue").alias("_v"), F.col("pair").alias("_p"),
+                           F.col("bar_start").alias("_b"))
+    return (candles.withColumn("_npair", curation.normalise_pair("pair"))
+            .withColumn("_bucket", F.window("open_time", "4 hours").start)
+            .join(keyed, (F.col("venue") == F.col("_v")) & (F.col("_npair") == F.col("_p"))
+                  & (F.col("_bucket") == F.col("_b")), "left_semi")
+            .drop("_npair", "_bucket"))
+
+
 def refresh_bars(spark: SparkSession, candles: DataFrame, store_dir: str, since,
                  max_chunks: int | None = None) -> int:
     """Applies deliveries from ``since`` on, one ingestion day at a time. A
     chunk rebuilds the buckets its rows touch from every delivery so far,
     upserts them and is then recorded; recorded chunks are skipped, so a
-    stopped refresh resumes where it ended. Returns chunks applied now."""
+    stopped refresh resumes where it ended. Returns chunks applied now.
+
+    The raw feed is scanned once per run, not once per chunk: every delivery
+    of every bucket that a pending chunk touches is extracted in one pass and
+    stored, and each chunk then reads only that stored extract (a chunk needs
+    exactly the rows of its buckets delivered before its end)."""
     new = candles.filter(F.col("ingested_at") >= F.lit(since))
     # One value per ingestion day: a short list.
     days = sorted(r[0] for r in new.select(F.to_date("ingested_at")).distinct().collect())
     log = f"{store_dir}/applied"
-    done = 0
-    for day in days:
-        name = f"day-{day:%Y%m%d}"
-        if store.applied(spark, log, name):
-            continue
-        if max_chunks is not None and done >= max_chunks:
-            break
+    pending = [d for d in days if not store.applied(spark, log, f"day-{d:%Y%m%d}")]
+    if max_chunks is not None:
+        pending = pending[:max_chunks]
+    if not pending:
+        return 0
+    touched = incremental.touched_buckets(
+        new.filter(F.to_date("ingested_at").isin(pending)))
+    extract = write_table(_rows_of_buckets(candles, touched),
+                          f"{job_dir(spark, 'bar_refresh_rows')}/rows",
+                          cluster_by=["venue", "pair"], sort_by=["venue", "pair", "open_time"])
+    for day in pending:
         end = F.date_add(F.lit(day), 1).cast("timestamp_ntz")
-        chunk = new.filter(F.to_date("ingested_at") == F.lit(day))
+        chunk = extract.filter(F.to_date("ingested_at") == F.lit(day))
         buckets = incremental.touched_buckets(chunk)
-        so_far = candles.filter(F.col("ingested_at") < end)
-        rows = (so_far.withColumn("_npair", curation.normalise_pair("pair"))
-                .withColumn("_bucket", F.window("open_time", "4 hours").start)
-                .join(buckets.select(F.col("venue").alias("_v"), F.col("pair").alias("_p"),
-                                     F.col("bar_start").alias("_b")),
-                      (F.col("venue") == F.col("_v")) & (F.col("_npair") == F.col("_p"))
-                      & (F.col("_bucket") == F.col("_b")), "left_semi")
-                .drop("_npair", "_bucket"))
+        rows = _rows_of_buckets(extract.filter(F.col("ingested_at") < end), buckets)
         curated = curation.curated_candles(rows)
         incremental.upsert_bars(incremental.rebuilt_bars(curated, buckets), f"{store_dir}/bars")
-        store.mark_applied(spark, log, name)
-        done += 1
-    return done
+        store.mark_applied(spark, log, f"day-{day:%Y%m%d}")
+    return len(pending)
 
 
 def resumable_bar_refresh(spark: SparkSession, folder: str) -> DataFrame:

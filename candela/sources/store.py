@@ -37,10 +37,15 @@ def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str,
-           schema: T.StructType) -> int:
+           schema: T.StructType, spread_by: Sequence[str] = ()) -> int:
     """Replace the rows of ``keys`` present in ``updates`` (which must carry
     ``partition_col`` and the columns of ``schema``); returns the number of
-    partitions rewritten."""
+    partitions rewritten.
+
+    The rewrite is range-partitioned on ``partition_col`` then ``spread_by``:
+    each task writes a contiguous run of table partitions (files stay about
+    tasks + partitions in number), and one large table partition (a busy
+    day) is split over several tasks instead of landing in one."""
     spark = updates.sparkSession
     shared_dir(spark)
     cols = [f.name for f in schema.fields]
@@ -56,7 +61,7 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: st
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates)
     merged = merged.checkpoint(eager=True)
-    (merged.repartition(partition_col).write.mode("overwrite")
+    (merged.repartitionByRange(partition_col, *spread_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return len(touched)

@@ -87,10 +87,12 @@ def run_bar_stream(spark: SparkSession, source_dir: str, table_dir: str,
         changed = _store_rows(batch).persist()
         try:
             incremental.upsert_versions(changed, versions_path)
-            buckets = incremental.touched_buckets(changed, width)
-            curated = incremental.curated_view(
-                store.read(spark, versions_path, incremental.CANDLE_STORE_SCHEMA))
+            buckets = incremental.touched_buckets(changed, width).persist()
+            curated = incremental.curated_on_days(
+                store.read(spark, versions_path, incremental.CANDLE_STORE_SCHEMA),
+                incremental.touched_days(buckets))
             incremental.upsert_bars(incremental.rebuilt_bars(curated, buckets, width), bars_path)
+            buckets.unpersist()
         finally:
             changed.unpersist()
 
