@@ -28,12 +28,20 @@ def ema_values(bars: DataFrame, keys, order, spans: Sequence[int]) -> DataFrame:
 
 
 def with_macd(df: DataFrame, keys, order, fast: int, slow: int, signal: int, lag: int,
-              rn: str = "_rn") -> DataFrame:
+              rn: str = "_rn", raw: tuple[str, str] | None = None) -> DataFrame:
     """MACD histogram: m = ema_fast - ema_slow (present from the slow-th row),
     minus the EMA of m over ``signal`` rows seeded at the first m and shown
-    from the signal-th m on; also lagged by ``lag`` rows."""
-    out = ind.with_ema(df, keys, order, (fast, slow), rn=rn, names=("_macd_fast", "_macd_slow"))
-    out = out.withColumn("_macd_m", F.col("_macd_fast") - F.col("_macd_slow"))
+    from the signal-th m on; also lagged by ``lag`` rows.
+
+    ``raw`` names unmasked fast and slow EMA columns of close that an
+    earlier scan already computed; without it they are computed here."""
+    out = df
+    if raw is None:
+        raw = ("_macd_fast_raw", "_macd_slow_raw")
+        out = exp_smooth(out, keys, order, macd_specs(fast, slow, raw), rn)
+    fast_ema = F.when(F.col(rn) >= fast - 1, F.col(raw[0]))
+    slow_ema = F.when(F.col(rn) >= slow - 1, F.col(raw[1]))
+    out = out.withColumn("_macd_m", fast_ema - slow_ema)
     out = out.withColumn(
         "_macd_i",
         F.when(F.col("_macd_m").isNotNull(), F.count("_macd_m").over(running(keys, order)) - 1),
@@ -44,7 +52,12 @@ def with_macd(df: DataFrame, keys, order, fast: int, slow: int, signal: int, lag
         "macd_hist",
         F.when(F.col("_macd_i") >= signal - 1, F.col("_macd_m") - F.col("_macd_sig")),
     ).withColumn(f"macd_hist_lag{lag}", F.lag("macd_hist", lag).over(w))
-    return out.drop("_macd_fast", "_macd_slow", "_macd_m", "_macd_i", "_macd_sig")
+    return out.drop(*raw, "_macd_m", "_macd_i", "_macd_sig")
+
+
+def macd_specs(fast: int, slow: int, names: tuple[str, str]) -> dict:
+    """Smoothing specs of the fast and slow EMAs of close."""
+    return {names[0]: ("close", 2.0 / (fast + 1)), names[1]: ("close", 2.0 / (slow + 1))}
 
 
 def with_features(bars: DataFrame, keys: Sequence[str], order: str,
@@ -56,11 +69,15 @@ def with_features(bars: DataFrame, keys: Sequence[str], order: str,
     out = ind.with_roc(out, keys, order, windows.roc, _names("roc_", names.roc))
     out = ind.with_log_return(out, keys, order, "_log_return")
 
-    # Price EMAs and RSI smoothing share one segmented scan.
+    # Price EMAs, MACD's fast and slow EMAs and RSI smoothing share one
+    # segmented scan (they all start at the series' first row).
     short, long_ = windows.ema_pair
     sn, ln = names.ema_pair
+    fast, slow, sig = windows.macd
+    macd_raw = ("_macd_fast_raw", "_macd_slow_raw")
     out = ind.with_gains(out, keys, order)
     specs = {"_ema_s": ("close", 2.0 / (short + 1)), "_ema_l": ("close", 2.0 / (long_ + 1))}
+    specs.update(macd_specs(fast, slow, macd_raw))
     specs.update(ind.rsi_smoothing_specs(windows.rsi))
     out = exp_smooth(out, keys, order, specs, "_rn")
     ema_s = F.when(F.col("_rn") >= short - 1, F.col("_ema_s"))
@@ -76,8 +93,7 @@ def with_features(bars: DataFrame, keys: Sequence[str], order: str,
     out = out.withColumns(
         {f"{name}_lag{windows.lag}": F.lag(name, windows.lag).over(w) for name in rsi_names}
     )
-    fast, slow, sig = windows.macd
-    out = with_macd(out, keys, order, fast, slow, sig, windows.lag)
+    out = with_macd(out, keys, order, fast, slow, sig, windows.lag, raw=macd_raw)
     out = ind.with_cci(out, keys, order, windows.cci, windows.cci_constant,
                        _names("cci_", names.cci))
     out = ind.with_bollinger(out, keys, order, windows.bollinger, windows.bollinger_devs,
