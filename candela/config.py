@@ -1,4 +1,4 @@
-"""Parameters of the pipeline, with the defaults of the original study."""
+"""Parameters of the pipeline and their defaults."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ class FeatureWindows:
     volume_eps: float = 1e-9
 
 
-# Window lengths for 4-hour bars, as in the original study.
+# Window lengths for 4-hour bars (the default preset).
 FOUR_HOUR = FeatureWindows()
 
 # The same horizons on one-hour bars: every window times four; MACD spans,
@@ -98,7 +98,7 @@ class StrategyParams:
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Model sizes of the original study."""
+    """Model sizes: 500-tree forests and 2500-round boosted trees by default."""
 
     logistic_max_iter: int = 1000
     forest_trees: int = 500
