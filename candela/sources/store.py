@@ -3,7 +3,8 @@
 An upsert rewrites only the partitions that hold a changed key: it reads
 those partitions (partition pruning), replaces the changed keys' rows,
 stores the merged rows as a checkpoint (the write must not read the files
-it replaces) and overwrites just those partitions. Rows are never deleted;
+it replaces; the first write of a table reads none and skips this) and
+overwrites just those partitions. Rows are never deleted;
 tables keep a status column instead, so a partition never has to vanish.
 Updates carry absolute values, so applying the same update twice gives the
 same table.
@@ -59,8 +60,8 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: st
     if exists(spark, path):
         current = read(spark, path, schema).filter(F.col(partition_col).isin(touched))
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(updates)
-    merged = merged.checkpoint(eager=True)
+        # The write replaces files this plan reads: store the merged rows first.
+        merged = kept.unionByName(updates).checkpoint(eager=True)
     (merged.repartitionByRange(partition_col, *spread_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
