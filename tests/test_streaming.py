@@ -49,3 +49,19 @@ def test_bar_stream_restarts_and_matches_batch(spark, tmp_path):
     assert [tuple(r) for r in got.select(*want.columns).orderBy(*key).collect()] == \
            [tuple(r) for r in want.orderBy(*key).collect()]
     assert streams.late_rows(spark, table).count() == 2
+
+
+def test_latest_candle_stream_restarts_and_matches_batch(spark, tmp_path):
+    feed = _feed(spark)
+    landing, table, ckpt = (str(tmp_path / d) for d in ("landing", "table", "ckpt"))
+    cut = dt.datetime(2024, 5, 1, 12)
+    feed.filter(F.col("ingested_at") < F.lit(cut)).write.mode("append").parquet(landing)
+    streams.run_latest_candles(spark, landing, table, ckpt)      # first run, then stop
+    feed.filter(F.col("ingested_at") >= F.lit(cut)).write.mode("append").parquet(landing)
+    streams.run_latest_candles(spark, landing, table, ckpt)      # restart from checkpoint
+    streams.run_latest_candles(spark, landing, table, ckpt)      # nothing new: no change
+    got = streams.curated_table(spark, table)
+    want = curation.curated_candles(feed)
+    key = ["venue", "pair", "open_time"]
+    assert [tuple(r) for r in got.select(*want.columns).orderBy(*key).collect()] == \
+           [tuple(r) for r in want.orderBy(*key).collect()]
