@@ -75,13 +75,6 @@ def fingerprint(text: Column, words: int = 5) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity (0 to 1) of the texts behind two fingerprints."""
-    longs = [F.conv(F.substring(a, 1 + 8 * i, 8), 16, 10).cast("long").bitwiseXOR(F.conv(F.substring(b, 1 + 8 * i, 8), 16, 10).cast("long")) for i in range(BINS // 8)]
-    differ = sum((F.bit_count(_any_bit(x)) for x in longs[1:]), F.bit_count(_any_bit(longs[0])))
+    equal = F.size(F.filter(F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x == y), lambda same: same))
     chance = 1 / 16
-    return F.when(a == b, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), (1 - differ / BINS - chance) / (1 - chance)))
-
-
-def _any_bit(x: Column) -> Column:
-    """The lowest bit of each hexadecimal digit, set if any bit of it is."""
-    x = x.bitwiseOR(F.shiftright(x, 2))
-    return x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x11111111))
+    return F.greatest(F.lit(0.0), (equal / BINS - chance) / (1 - chance))

@@ -19,7 +19,10 @@ Pieces then find their places by their rank among pieces of equal length.
 
 from __future__ import annotations
 
+import base64
+import re
 import zlib
+from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -33,49 +36,65 @@ from candela.operators.running import with_total_before
 #: Contents of a sequence as ((length, times), ...), and how many sequences have them.
 Pattern = tuple[tuple[tuple[int, int], ...], int]
 
-CACHED = 400_000
+#: How byte-level BPE cuts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: White space next to a space, or a space at either end.
+BESIDE_SPACE = re.compile(r"\s | \s|^ | $")
+
+#: Words whose ids a worker remembers, about 200 bytes each.
+REMEMBERED = 1_000_000
+
+
+class _Words(dict):
+    """Ids of words, encoded when first asked for."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = array("I", self.encode(word)).tobytes()
+        return ids
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers.
+    """Token ids of texts as native 32-bit numbers.
 
-    Byte-level BPE never joins across a single space between two other
-    characters, so each text is cut there and equal parts are encoded once.
-    Texts with white space beside a space are encoded whole.
+    ``ranks`` is a file of base64 tokens with their ids, ``special`` has the
+    ids of strings that are tokens of their own. No token reaches across a
+    single space between two other characters, so texts are cut before those
+    and each word is encoded once. Texts with other white space beside a space
+    are encoded whole.
     """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+    def __init__(self, ranks: str, special: dict[str, int]):
+        import tiktoken
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        with open(ranks, "rb") as lines:
+            known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.special = special
+        self.bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=known, special_tokens=special)
+        self.words = _Words(self.bpe.encode_ordinary)
 
     def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in words):
-            return self._ids([text])[0]
-        parts = [words[0], *[" " + w for w in words[1:]]]
-        new = list(set(parts).difference(self.known))
-        if len(self.known) + len(new) > CACHED:
-            self.known.clear()
-            new = list(set(parts))
-        self.known.update(zip(new, self._ids(new)))
-        return b"".join(map(self.known.__getitem__, parts))
-
-
-def token_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int = 0) -> DataFrame:
+        if BESIDE_SPACE.search(text) or any(name in text for name in self.special):
+            return array("I", self.bpe.encode(text, allowed_special="all")).tobytes()
+        first, *rest = text.split(" ")
+        return self.words[first] + b"".join(map(self.words.__getitem__, [" " + word for word in rest]))
+
+
+def token_pieces(documents: DataFrame, ranks: str, special: dict[str, int], size: int, end_id: int = 0) -> DataFrame:
     """Pieces of at most ``size`` tokens: doc_id, piece, start, length, ids_crc32.
 
-    ``tokenizer`` is the path of a byte-level BPE file that every executor can
+    ``ranks`` is the path of a byte-level BPE rank file that every executor can
     read. A null or empty text is its end mark alone.
     """
-    mark = np.array([end_id], "<u4").tobytes()
+    mark = array("I", [end_id]).tobytes()
 
     def task(batches):
-        encoder = Encoder(tokenizer)
+        encoder = Encoder(ranks, special)
         for batch in batches:
             rows = []
             for key, text in zip(batch["doc_id"], batch["text"]):
@@ -136,26 +155,25 @@ def dearest_content(lengths: np.ndarray, prices: np.ndarray, counts: np.ndarray,
     return content
 
 
-def configurations(histogram: dict[int, int], size: int, rate: float = 0.02) -> list[Pattern]:
+def configurations(histogram: dict[int, int], size: int, rounds: int = 500, rate: float = 0.02) -> list[Pattern]:
     """Contents of sequences that hold all pieces of a length histogram."""
     lengths = np.array(sorted(histogram), np.int64)
-    left = np.array([histogram[n] for n in lengths.tolist()], np.int64)
-    all_pieces, prices = left.copy(), lengths / size
+    pieces = np.array([histogram[n] for n in lengths.tolist()], np.int64)
+    left, prices = pieces.copy(), lengths / size
     chosen: list[Pattern] = []
-    while (left > 0).any():
-        open_ = np.flatnonzero(left)
-        content = dearest_content(lengths[open_], prices[open_], left[open_], size)
-        uses = min(int(left[open_[i]]) // n for i, n in content.items())
-        if uses < 2:
+    for _ in range(rounds):
+        some = np.flatnonzero(left)
+        if not len(some):
             break
+        content = dearest_content(lengths[some], prices[some], left[some], size)
+        uses = min(int(left[some[i]]) // n for i, n in content.items())
         for i, n in content.items():
-            left[open_[i]] -= n * uses
-        chosen.append((tuple((int(lengths[open_[i]]), n) for i, n in content.items()), uses))
-        lag = left / all_pieces
+            left[some[i]] -= n * uses
+        chosen.append((tuple((int(lengths[some[i]]), n) for i, n in content.items()), uses))
+        lag = left / pieces
         prices = lengths / size * np.exp(rate * (lag - lag.mean()))
     chosen += best_fit({int(n): int(c) for n, c in zip(lengths, left) if c}, size)
-    plain = best_fit(histogram, size)
-    return min(plain, chosen, key=lambda patterns: sum(n for _, n in patterns))
+    return min(best_fit(histogram, size), chosen, key=lambda patterns: sum(n for _, n in patterns))
 
 
 def places(patterns: list[Pattern]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -174,7 +192,7 @@ def places(patterns: list[Pattern]) -> dict[int, tuple[np.ndarray, np.ndarray, n
     return {length: tuple(np.array(rows, np.int64).T) for length, rows in runs.items()}
 
 
-def pack(documents: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
+def pack(documents: DataFrame, ranks: str, special: dict[str, int] | None = None, size: int = 2048) -> DataFrame:
     """Places every document's tokens in sequences of at most ``size``.
 
     ``documents`` has doc_id and text. Returns one row per piece: doc_id, piece,
@@ -182,7 +200,7 @@ def pack(documents: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
     little-endian 32-bit numbers), sequence_id and offset. Repeated rows are
     packed as often as they occur.
     """
-    pieces = stored(token_pieces(documents, tokenizer, size), "pieces")
+    pieces = stored(token_pieces(documents, ranks, special or {}, size), "pieces")
     # At most ``size`` rows.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     table = places(configurations(histogram, size))
