@@ -9,9 +9,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candela.llm.paths import PathRule, covered, repeated_spans
+from candela.llm.paths import PathRule, covered, with_repeated_spans
 from candela.llm.rolling import BYTE_CODES
 from candela.llm.words import byte_blocks
 
@@ -53,9 +52,5 @@ def drop_repeated_bytes(documents: DataFrame, window: int = 50, gram: int = 20)
     Rows without doc_id are compared with nothing; rows that repeat a doc_id
     don't remove bytes from each other.
     """
-    spans = repeated_spans(documents, PathRule(byte_codes, window, gram), "byte-repeats")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (
-        texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-        .mapInArrow(_kept(window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    )
+    texts = with_repeated_spans(documents, PathRule(byte_codes, window, gram), "byte-repeats")
+    return texts.mapInArrow(_kept(window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from candela.llm.components import connected_components
 from candela.llm.rolling import BYTE_CODES, Stretches, mixed
 from candela.llm.stored import stored
+from candela.llm.tables import keyed_texts
 from candela.llm.tiles import compared_here, in_tiles, smallest_reachable
 from candela.llm.words import LOWER, byte_blocks, word_bounds
 
@@ -171,7 +172,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75, til
     words links with nothing. Rows without doc_id are left out. Rows that repeat
     a doc_id each come back, and links of either hold for both.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = keyed_texts(documents)
     texts = texts.filter("doc_id is not null")
     prints = stored(
         texts.mapInArrow(_prints(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits binary"),

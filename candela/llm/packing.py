@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.stored import stored
+from candela.llm.tables import keyed_texts
 from candela.operators.running import with_total_before
 
 #: Contents of a sequence as ((length, times), ...), and how many sequences have them.
@@ -104,7 +105,7 @@ def token_pieces(documents: DataFrame, ranks: str, special: dict[str, int], size
                 rows += [(key, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = keyed_texts(documents)
     return texts.mapInPandas(task, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 

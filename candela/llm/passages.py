@@ -10,9 +10,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candela.llm.paths import PathRule, covered, repeated_spans
+from candela.llm.paths import PathRule, covered, with_repeated_spans
 from candela.llm.rolling import BYTE_CODES, Stretches
 from candela.llm.words import byte_blocks, word_bounds
 
@@ -70,9 +69,5 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20, gram: int = 8
     themselves. Rows that repeat a doc_id count as one place in the order, so
     they don't remove words from each other.
     """
-    spans = repeated_spans(documents, PathRule(word_codes, window, gram), "passages")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (
-        texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-        .mapInArrow(_kept(window), "doc_id long, n_words long, n_removed long, text string")
-    )
+    texts = with_repeated_spans(documents, PathRule(word_codes, window, gram), "passages")
+    return texts.mapInArrow(_kept(window), "doc_id long, n_words long, n_removed long, text string")

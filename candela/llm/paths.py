@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.rolling import Stretches, sliding_min
 from candela.llm.stored import stored
+from candela.llm.tables import keyed_texts
 from candela.llm.words import byte_blocks
 
 #: From (bytes, text starts) to (codes, text starts counted in codes).
@@ -106,15 +107,16 @@ def _edges(rule: PathRule):
     return task
 
 
-def repeated_spans(documents: DataFrame, rule: PathRule, name: str) -> DataFrame:
-    """Runs of windows that also stand in a document with a smaller id.
+def with_repeated_spans(documents: DataFrame, rule: PathRule, name: str) -> DataFrame:
+    """Finds the windows of each document that also stand in one with a smaller id.
 
-    ``documents`` has doc_id (long) and text. Returns one row per document with such
-    windows: doc_id and ``spans``, an array of (start, edges) counted in symbols;
-    span (s, e) covers symbols s to s + e + window - 2.
+    ``documents`` has doc_id and text. Returns doc_id, text and ``spans``, an
+    array of (start, edges) counted in symbols, or null; span (s, e) covers
+    symbols s to s + e + window - 2. Rows without doc_id have no spans.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = texts.filter("doc_id is not null")
+    every = keyed_texts(documents)
+    # Both joins below read these rows by doc_id, so one shuffle of the texts serves both.
+    texts = every.filter("doc_id is not null")
     gram, path = Window.partitionBy("gram"), Window.partitionBy("gram", "path")
     met = (
         texts.mapInArrow(_runs(rule), "doc_id long, start int, edges int, gram long, path long")
@@ -136,7 +138,9 @@ def repeated_spans(documents: DataFrame, rule: PathRule, name: str) -> DataFrame
         .filter("doc_id > path_doc").select("doc_id", "start", F.lit(1).alias("edges"))
     )
     spans = met.filter("whole").select("doc_id", "start", "edges").unionByName(single)
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
+    found = texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return found.unionByName(every.filter("doc_id is null"), allowMissingColumns=True)
 
 
 def covered(spans: pa.Array, starts: np.ndarray, window: int) -> np.ndarray:

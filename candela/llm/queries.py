@@ -62,13 +62,16 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     numbered = stored(with_total_before(prints, [F.col("doc_id")], "place"), "numbered")
     count = F.lit(prints.count())
     following = numbered.select(F.pmod(F.col("place") - 1, count).alias("place"), F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_print"))
-    pairs = stored(numbered.join(following, "place").drop("place"), "next-documents")
-    # A document's text meets the row of the one before it, which takes its beginning.
+    pairs = stored(numbered.withColumnRenamed("doc_id", "id").join(following, "place").drop("place"), "next-documents")
+    # A text first meets the row of the document before it, which takes its beginning,
+    # then its own row. Both joins read documents by doc_id, so one shuffle serves both.
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    heads = documents.withColumnRenamed("doc_id", "next_id").join(pairs, "next_id").select(
-        "doc_id", "n_chars", "fingerprint", "next_print", F.left("text", half).alias("head")
+    heads = documents.join(pairs, documents.doc_id == pairs.next_id).select(
+        "id", "n_chars", "fingerprint", "next_print", F.left("text", half).alias("head")
+    )
+    edited = documents.join(heads, documents.doc_id == heads.id).withColumn(
+        "edited", F.concat(F.left("text", F.col("n_chars").cast("int") - half), "head")
     )
-    edited = documents.join(heads, "doc_id").withColumn("edited", F.concat(F.left("text", F.col("n_chars").cast("int") - half), "head"))
     return edited.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_print"
     ).select(
