@@ -12,7 +12,7 @@ Runs with the same m-gram meet through one shuffle. There
 - a run whose whole text already stands in an earlier document is a repeat as
   a whole (a path without branches);
 - where runs branch, the first document of each distinct run is expanded into
-  single windows, which meet in a second, far smaller shuffle.
+  single windows, which are matched one by one.
 
 An m-gram's group has at most a row for each of its appearances, about one in
 ``(W - m) / 2`` of the windows; window functions stream through a group and
@@ -115,7 +115,6 @@ def with_repeated_spans(documents: DataFrame, rule: PathRule, name: str) -> Data
     symbols s to s + e + window - 2. Rows without doc_id have no spans.
     """
     every = keyed_texts(documents)
-    # Both joins below read these rows by doc_id, so one shuffle of the texts serves both.
     texts = every.filter("doc_id is not null")
     gram, path = Window.partitionBy("gram"), Window.partitionBy("gram", "path")
     met = (
@@ -131,12 +130,14 @@ def with_repeated_spans(documents: DataFrame, rule: PathRule, name: str) -> Data
     )
     met = stored(met, f"{name}-runs")
     branching = met.filter("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges", "gram")).alias("runs"))
-    single = (
+    edges = (
         texts.join(branching, "doc_id").select("doc_id", "text", "runs")
         .mapInArrow(_edges(rule), "doc_id long, start int, gram long, path long")
-        .withColumn("path_doc", F.min("doc_id").over(path))
-        .filter("doc_id > path_doc").select("doc_id", "start", F.lit(1).alias("edges"))
     )
+    edges = stored(edges, f"{name}-windows")
+    # A window can stand in very many documents: its first is found by partial sums, and the join may split it.
+    first = edges.groupBy("gram", "path").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).filter("first_doc < last_doc")
+    single = edges.join(first, ["gram", "path"]).filter("doc_id > first_doc").select("doc_id", "start", F.lit(1).alias("edges"))
     spans = met.filter("whole").select("doc_id", "start", "edges").unionByName(single)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
     found = texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
