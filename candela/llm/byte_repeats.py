@@ -43,7 +43,7 @@ def _kept(window: int):
     return task
 
 
-def drop_repeated_bytes(documents: DataFrame, window: int = 50, gram: int = 20) -> DataFrame:
+def drop_repeated_bytes(documents: DataFrame, window: int = 50, grams: tuple[int, ...] = (20, 35)) -> DataFrame:
     """Each document's UTF-8 bytes without those that earlier documents repeat.
 
     ``documents`` has doc_id and text. Returns doc_id, n_bytes, n_removed,
@@ -52,5 +52,5 @@ def drop_repeated_bytes(documents: DataFrame, window: int = 50, gram: int = 20)
     Rows without doc_id are compared with nothing; rows that repeat a doc_id
     don't remove bytes from each other.
     """
-    texts = with_repeated_spans(documents, PathRule(byte_codes, window, gram), "byte-repeats")
+    texts = with_repeated_spans(documents, PathRule(byte_codes, window, (*grams, window)), "byte-repeats")
     return texts.mapInArrow(_kept(window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -69,5 +69,5 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20, gram: int = 8
     themselves. Rows that repeat a doc_id count as one place in the order, so
     they don't remove words from each other.
     """
-    texts = with_repeated_spans(documents, PathRule(word_codes, window, gram), "passages")
+    texts = with_repeated_spans(documents, PathRule(word_codes, window, (gram, window)), "passages")
     return texts.mapInArrow(_kept(window), "doc_id long, n_words long, n_removed long, text string")

@@ -11,12 +11,14 @@ Runs with the same m-gram meet through one shuffle. There
 
 - a run whose whole text already stands in an earlier document is a repeat as
   a whole (a path without branches);
-- where runs branch, the first document of each distinct run is expanded into
-  single windows, which are matched one by one.
-
-An m-gram's group has at most a row for each of its appearances, about one in
-``(W - m) / 2`` of the windows; window functions stream through a group and
-spill, so no group has to fit in memory. Matches compare 128 bits of hashes.
+- where runs branch, the first document of each distinct run goes on to the
+  next level, which cuts it into shorter runs by a longer m-gram. At the last
+  level the m-gram is the window, so every window is decided.
+
+Only texts that share an m-gram by chance, and the ends of repeated passages,
+go beyond the first level. An m-gram's group has at most a row for each of its
+appearances; window functions stream through a group and spill, so no group
+has to fit in memory. Matches compare 128 bits of hashes.
 """
 
 from __future__ import annotations
@@ -38,75 +40,71 @@ from candela.llm.words import byte_blocks
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 RUNS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("edges", pa.int32()), ("gram", pa.int64()), ("path", pa.int64())])
-EDGES = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("gram", pa.int64()), ("path", pa.int64())])
 
 
 @dataclass(frozen=True)
 class PathRule:
-    """``window``: symbols that make a repeat; ``gram``: symbols of the m-gram that names a run."""
+    """``window``: symbols that make a repeat; ``grams``: m at each level, the last one being the window."""
 
     symbols: Symbols
     window: int
-    gram: int
-
+    grams: tuple[int, ...]
 
-def _signed(values: np.ndarray) -> np.ndarray:
-    return values.view(np.int64)
 
+def window_runs(codes: np.ndarray, starts: np.ndarray, window: int, gram: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Runs of all texts: text number, first window (in its text), windows, m-gram hash, hash of the run's text.
 
-def window_runs(codes: np.ndarray, starts: np.ndarray, rule: PathRule) -> tuple[np.ndarray, ...]:
-    """Runs of all texts: text number, first window (in its text), windows, m-gram hash, hash of the run's text."""
+    ``wanted`` marks the windows to look at, by their start; all if not given.
+    """
     hashes = Stretches(codes)
-    lowest = sliding_min(hashes.every(rule.gram), rule.window - rule.gram + 1)
-    windows = np.maximum(0, np.diff(starts) - rule.window + 1)
-    opens = np.zeros(len(lowest) + 1, bool)
-    opens[1:-1] = lowest[1:] != lowest[:-1]
-    has = np.flatnonzero(windows)
-    opens[starts[has]] = True
-    inside = np.zeros(len(lowest) + 1, np.int8)
-    np.add.at(inside, starts[has], 1)
-    np.add.at(inside, starts[has] + windows[has], -1)
-    begin = np.flatnonzero(opens & (np.cumsum(inside, dtype=np.int8) > 0))
+    lowest = sliding_min(hashes.every(gram), window - gram + 1)
+    windows = np.maximum(0, np.diff(starts) - window + 1)
+    inside = _depth(starts[:-1], starts[:-1] + windows, len(codes)) > 0
+    if wanted is not None:
+        inside &= wanted
+    at = np.flatnonzero(inside)
+    opens = np.ones(len(at), bool)
+    if gram < window:
+        opens[1:] = (lowest[at[1:]] != lowest[at[:-1]]) | (np.diff(at) > 1)
+    heads = np.flatnonzero(opens)
+    begin, edges = at[heads], np.diff(np.append(heads, len(at)))
     text = np.searchsorted(starts, begin, "right") - 1
-    end = np.minimum(np.append(begin[1:], len(codes)), starts[text] + windows[text])
-    return text, begin - starts[text], end - begin, lowest[begin], hashes.of(begin, end + rule.window - 1, salt=1)
+    return text, begin - starts[text], edges, lowest[begin], hashes.of(begin, begin + edges + window - 1, salt=1)
 
 
-def _runs(rule: PathRule):
-    def task(batches):
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, _, data, starts in byte_blocks(batch.column(1)):
-                text, start, edges, gram, path = window_runs(*rule.symbols(data, starts), rule)
-                yield pa.record_batch(
-                    [ids[row + text], start.astype(np.int32), edges.astype(np.int32), _signed(gram), _signed(path)], schema=RUNS
-                )
+def _depth(begin: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """How many of the stretches [begin, end) cover each of ``size`` places."""
+    return np.cumsum(np.bincount(begin, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:-1]
 
-    return task
+
+def covered(spans: pa.Array, starts: np.ndarray, width: int) -> np.ndarray:
+    """Marks what the spans of each text cover if each of their windows is ``width`` symbols wide."""
+    spans = pa.concat_arrays([spans])
+    flat, counts = spans.flatten(), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    begin = np.repeat(starts[:-1], counts) + flat.field("start").to_numpy(zero_copy_only=False)
+    return _depth(begin, begin + flat.field("edges").to_numpy(zero_copy_only=False) + width - 1, int(starts[-1])) > 0
 
 
-def _edges(rule: PathRule):
+def _runs(rule: PathRule, gram: int):
     def task(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            wanted = batch.column(2)
             for row, end, data, starts in byte_blocks(batch.column(1)):
                 codes, starts = rule.symbols(data, starts)
-                runs = pa.concat_arrays([wanted.slice(row, end - row)])
-                flat = runs.flatten()
-                counts = runs.value_lengths().to_numpy(zero_copy_only=False)
-                edges = flat.field("edges").to_numpy(zero_copy_only=False).astype(np.int64)
-                text = np.repeat(np.repeat(np.arange(end - row), counts), edges)
-                first = np.repeat(flat.field("start").to_numpy(zero_copy_only=False), edges)
-                gram = np.repeat(flat.field("gram").to_numpy(zero_copy_only=False), edges)
-                start = first + np.arange(len(first)) - np.repeat(np.cumsum(edges) - edges, edges)
-                begin = starts[text] + start
-                path = Stretches(codes).of(begin, begin + rule.window, salt=2)
-                yield pa.record_batch([ids[row + text], start.astype(np.int32), gram, _signed(path)], schema=EDGES)
+                wanted = covered(batch.column(2).slice(row, end - row), starts, 1) if batch.num_columns > 2 else None
+                text, start, edges, low, path = window_runs(codes, starts, rule.window, gram, wanted)
+                yield pa.record_batch(
+                    [ids[row + text], start.astype(np.int32), edges.astype(np.int32), low.view(np.int64), path.view(np.int64)], schema=RUNS
+                )
 
     return task
 
 
+def _by_document(spans: DataFrame) -> DataFrame:
+    """One row per document; a document has fewer spans than symbols."""
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
+
+
 def with_repeated_spans(documents: DataFrame, rule: PathRule, name: str) -> DataFrame:
     """Finds the windows of each document that also stand in one with a smaller id.
 
@@ -116,39 +114,23 @@ def with_repeated_spans(documents: DataFrame, rule: PathRule, name: str) -> Data
     """
     every = keyed_texts(documents)
     texts = every.filter("doc_id is not null")
-    gram, path = Window.partitionBy("gram"), Window.partitionBy("gram", "path")
-    met = (
-        texts.mapInArrow(_runs(rule), "doc_id long, start int, edges int, gram long, path long")
-        .withColumn("path_doc", F.min("doc_id").over(path))
-        .withColumns({
-            "first_doc": F.min("doc_id").over(gram),
-            "last_doc": F.max("doc_id").over(gram),
-            "branches": F.min("path").over(gram) != F.max("path").over(gram),
-        })
-        .filter("first_doc < last_doc and (branches or doc_id > path_doc)")
-        .select("doc_id", "start", "edges", "gram", (F.col("doc_id") > F.col("path_doc")).alias("whole"))
-    )
-    met = stored(met, f"{name}-runs")
-    branching = met.filter("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges", "gram")).alias("runs"))
-    edges = (
-        texts.join(branching, "doc_id").select("doc_id", "text", "runs")
-        .mapInArrow(_edges(rule), "doc_id long, start int, gram long, path long")
-    )
-    edges = stored(edges, f"{name}-windows")
-    # A window can stand in very many documents: its first is found by partial sums, and the join may split it.
-    first = edges.groupBy("gram", "path").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).filter("first_doc < last_doc")
-    single = edges.join(first, ["gram", "path"]).filter("doc_id > first_doc").select("doc_id", "start", F.lit(1).alias("edges"))
-    spans = met.filter("whole").select("doc_id", "start", "edges").unionByName(single)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
-    found = texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    by_gram, by_path = Window.partitionBy("gram"), Window.partitionBy("gram", "path")
+    source, repeats = texts, None
+    for gram in rule.grams:
+        met = stored(
+            source.mapInArrow(_runs(rule, gram), "doc_id long, start int, edges int, gram long, path long")
+            .withColumn("path_doc", F.min("doc_id").over(by_path))
+            .withColumns({
+                "first_doc": F.min("doc_id").over(by_gram),
+                "last_doc": F.max("doc_id").over(by_gram),
+                "branches": F.min("path").over(by_gram) != F.max("path").over(by_gram),
+            })
+            .filter("first_doc < last_doc and (branches or doc_id > path_doc)")
+            .select("doc_id", "start", "edges", (F.col("doc_id") > F.col("path_doc")).alias("whole")),
+            f"{name}-runs",
+        )
+        whole = met.filter("whole").select("doc_id", "start", "edges")
+        repeats = whole if repeats is None else repeats.unionByName(whole)
+        source = texts.join(_by_document(met.filter("not whole")), "doc_id").select("doc_id", "text", "spans")
+    found = texts.join(_by_document(repeats), "doc_id", "left").select("doc_id", "text", "spans")
     return found.unionByName(every.filter("doc_id is null"), allowMissingColumns=True)
-
-
-def covered(spans: pa.Array, starts: np.ndarray, window: int) -> np.ndarray:
-    """Marks the symbols that the spans of each text cover; no spans may be null."""
-    spans = pa.concat_arrays([spans])
-    flat, counts = spans.flatten(), spans.fill_null([]).value_lengths().to_numpy(zero_copy_only=False)
-    begin = np.repeat(starts[:-1], counts) + flat.field("start").to_numpy(zero_copy_only=False)
-    end = begin + flat.field("edges").to_numpy(zero_copy_only=False) + window - 1
-    depth = np.bincount(begin, minlength=starts[-1] + 1) - np.bincount(end, minlength=starts[-1] + 1)
-    return np.cumsum(depth)[:-1] > 0

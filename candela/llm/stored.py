@@ -12,6 +12,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written under ``spark.checkpoint.dir`` and read back.
 
     What follows starts from the stored files, so a lost executor repeats
-    only the work since then.
+    only the work since then. The shuffle files behind the written rows are of
+    no more use, but stay on the executors' disks until the driver's JVM sees
+    that nothing refers to them; it is asked to look at once.
     """
-    return write_table(df, job_dir(df.sparkSession, name))
+    table = write_table(df, job_dir(df.sparkSession, name))
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
