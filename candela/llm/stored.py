@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 
 from candela.session import job_dir
@@ -14,8 +16,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     What follows starts from the stored files, so a lost executor repeats
     only the work since then. The shuffle files behind the written rows are of
     no more use, but stay on the executors' disks until the driver's JVM sees
-    that nothing refers to them; it is asked to look at once.
+    that nothing refers to them. It is asked to look at once, and again for what
+    the first look has set free.
     """
     table = write_table(df, job_dir(df.sparkSession, name))
-    df.sparkSession.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        df.sparkSession.sparkContext._jvm.System.gc()
+        time.sleep(0.2)
     return table
