@@ -82,8 +82,9 @@ def curriculum(documents: DataFrame, budget: float = 1.5, repeats: int = 2, cycl
 def in_training_order(documents: DataFrame, **settings) -> DataFrame:
     """The mix itself: ``documents`` with the same columns, each row as often
     as it is taken, range-sorted by training position."""
-    plan = curriculum(documents, **settings).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("size").alias("_size"), F.explode("positions").alias("_at")
+    plan = curriculum(documents, **settings).select("doc_id", "source", "size", F.explode("positions").alias("at"))
+    same = (
+        documents["doc_id"].eqNullSafe(plan["doc_id"]) & documents["source"].eqNullSafe(plan["source"])
+        & (word_count(documents["text"]) == plan["size"])
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from")) & (word_count(F.col("text")) == F.col("_size"))
-    return documents.join(plan, same).orderBy("_at", "_id").select(*documents.columns)
+    return documents.join(plan, same).orderBy(plan["at"], plan["doc_id"]).select(*[documents[c] for c in documents.columns])

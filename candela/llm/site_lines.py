@@ -43,7 +43,10 @@ def drop_boilerplate(documents: DataFrame, site: str = "source", ratio: float =
     keeps its lines. Blank lines stay, null texts stay null, and pages without
     a site form one site.
     """
-    found = boilerplate_lines(documents, site, ratio, min_pages).select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
-    kept = F.array_join(F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("_lines", _key(line))), "\n")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)
-    return documents.join(found, F.col(site).eqNullSafe(F.col("_site")), "left").withColumn("text", text).select(*documents.columns)
+    found = boilerplate_lines(documents, site, ratio, min_pages)
+    text, lines = documents["text"], found["lines"]
+    kept = F.array_join(F.filter(_lines(text), lambda line: ~F.array_contains(lines, _key(line))), "\n")
+    text = F.when(lines.isNull(), text).otherwise(kept).alias("text")
+    return documents.join(found, documents[site].eqNullSafe(found["site"]), "left").select(
+        *[text if c == "text" else documents[c] for c in documents.columns]
+    )

@@ -7,7 +7,7 @@ share of allowed examples under it, smoothed towards that of the branch
 above; a branch whose share doesn't differ from the one above by more than
 chance is merged with it. URLs without a rule are blocked if their template's
 purity is low, so a template without examples follows its host, and a host
-without any follows the average of all.
+without any examples is allowed.
 """
 
 from __future__ import annotations
@@ -87,7 +87,8 @@ def template_purity(labelled: DataFrame, steps: Sequence[str], prior: float, str
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], depth: int = 3, variety: int = 50, least_purity: float = 0.2, strength: float = 5.0, z: float = 2.0
+    pages: DataFrame, rules: Sequence[Rule], depth: int = 3, variety: int = 50, least_purity: float = 0.2,
+    prior: float = 0.5, strength: float = 5.0, z: float = 2.0,
 ) -> DataFrame:
     """A verdict for each URL.
 
@@ -101,8 +102,6 @@ def judge_urls(
     urls = with_templates(urls, depth, variety)
     steps = ["host", *[f"step_{i + 1}" for i in range(depth)]]
     labelled = urls.filter("ruled is not null").select(*steps, (F.col("ruled") == "allow").cast("int").alias("good"))
-    share = labelled.agg(F.avg("good")).first()[0]
-    prior = 1.0 if share is None else float(share)
     purity = F.lit(prior)
     for level, table in enumerate(template_purity(labelled, steps, prior, strength, z), 1):
         urls = urls.join(table.withColumnRenamed("purity", f"purity_{level}"), steps[:level], "left")
