@@ -19,7 +19,7 @@ def col(c: Column | str) -> Column:
 def log_ratio(num: Column | str, den: Column | str) -> Column:
     """ln(num / den); NULL unless the ratio is positive and finite."""
     ratio = F.try_divide(col(num), col(den))
-    return F.when(ratio > 0, F.log(ratio))
+    return F.when((ratio > 0) & (ratio < float("inf")), F.log(ratio))
 
 
 def pct_change(now: Column | str, before: Column | str) -> Column:

@@ -28,7 +28,7 @@ CANDLE_STORE_SCHEMA = T.StructType([
     *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "volume")],
     T.StructField("trades", T.LongType()), T.StructField("ingested_at", T.TimestampNTZType()),
     T.StructField("versions", T.LongType()), T.StructField("reason", T.StringType()),
-    T.StructField("day", T.DateType()),
+    T.StructField("batch", T.StringType()), T.StructField("day", T.DateType()),
 ])
 BAR_STORE_SCHEMA = T.StructType([
     T.StructField("venue", T.StringType()), T.StructField("pair", T.StringType()),
@@ -39,16 +39,20 @@ BAR_STORE_SCHEMA = T.StructType([
 ])
 
 
-def version_rows(candles: DataFrame) -> DataFrame:
-    """Current version, deliveries and validity per key of a set of rows."""
+def version_rows(candles: DataFrame, batch: str = "") -> DataFrame:
+    """Current version, deliveries and validity per key of a set of rows,
+    marked with the name of the batch that brings them."""
     cur = curation.classify(curation.current_versions(candles))
-    return cur.withColumn("day", F.to_date("open_time")).select(
+    return cur.withColumns({"batch": F.lit(batch), "day": F.to_date("open_time")}).select(
         *[f.name for f in CANDLE_STORE_SCHEMA.fields])
 
 
 def merge_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per key of ``batch``: the later of the stored and the batch version
-    (ties by the tie-break fields), with deliveries summed."""
+    (ties by the tie-break fields), with deliveries summed.
+
+    A stored row that this very batch has written already, in a run that was
+    stopped before it could record the batch, stays as it is."""
     order = lambda p: F.struct(*[F.col(f"{p}.{c}") for c in ("ingested_at", *curation.TIE_BREAK)])
     b = batch.alias("b")
     s = stored.alias("s")
@@ -56,9 +60,10 @@ def merge_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     take_batch = F.col("s.ingested_at").isNull() | (order("b") > order("s"))
     values = ["open", "high", "low", "close", "volume", "trades", "ingested_at"]
     cols = [F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in values]
+    seen = F.when(F.col("s.batch") == F.col("b.batch"), 0).otherwise(F.col("b.versions"))
     merged = joined.select(
         *CANDLE_KEY, *cols,
-        (F.col("b.versions") + F.coalesce(F.col("s.versions"), F.lit(0))).alias("versions"),
+        (seen + F.coalesce(F.col("s.versions"), F.lit(0))).alias("versions"), F.col("b.batch").alias("batch"),
     )
     return curation.classify(merged).withColumn("day", F.to_date("open_time")).select(
         *[f.name for f in CANDLE_STORE_SCHEMA.fields])

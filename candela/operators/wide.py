@@ -11,15 +11,15 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FIELDS = ("open", "high", "low", "close", "volume")
 TIME_COLUMN = "open_dt"
 TIME_TARGET = "datetime"
 QUOTE_LENGTH = 4
-HOUR_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_NAME = re.compile(r"^([a-z]+)_([a-z]+)$")
+HOUR_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_NAME = re.compile(r"([a-z0-9]+)_([a-z]+)")
 
 
 class MalformedHeader(ValueError):
@@ -37,10 +37,11 @@ class WideColumn:
 
 def rename_column(name: str, quote_length: int = QUOTE_LENGTH) -> tuple[str, str, str]:
     """``velausdt_open`` -> (``open-VELA``, ``VELA``, ``open``)."""
-    divider = name.index("_")
-    base = name[: divider - quote_length]
-    field = name[divider + 1:]
-    return f"{field}-{base.upper()}", base.upper(), field
+    parts = _NAME.fullmatch(name)
+    if parts is None:
+        raise MalformedHeader(f"{name!r} is not <pair>_<field>")
+    symbol = parts[1][:-quote_length].upper()
+    return f"{parts[2]}-{symbol}", symbol, parts[2]
 
 
 def column_map(columns: list[str], quote_length: int = QUOTE_LENGTH) -> list[WideColumn]:
@@ -67,7 +68,7 @@ def validate_header(columns: list[str], quote_length: int = QUOTE_LENGTH) -> dic
     pairs: dict[str, dict[str, str]] = {}
     targets: set[str] = set()
     for name in columns[1:]:
-        m = _NAME.match(name)
+        m = _NAME.fullmatch(name)
         if not m or len(m.group(1)) <= quote_length or m.group(2) not in FIELDS:
             raise MalformedHeader(f"malformed column name {name!r}")
         target, symbol, field = rename_column(name, quote_length)
@@ -85,7 +86,7 @@ def validate_header(columns: list[str], quote_length: int = QUOTE_LENGTH) -> dic
 # The charting tool's own CSV layout: first column ``OpenDt``, then
 # ``<BASE><QUOTE>-<field>`` such as ``BTCUSDT-open``.
 CSV_TIME_COLUMN = "OpenDt"
-_CSV_NAME = re.compile(r"^([A-Z0-9]+)-([a-z]+)$")
+_CSV_NAME = re.compile(r"([A-Z0-9]+)-([a-z]+)")
 
 
 def canonical_csv_names(columns: list[str], quote_length: int = QUOTE_LENGTH) -> list[str]:
@@ -100,7 +101,7 @@ def canonical_csv_names(columns: list[str], quote_length: int = QUOTE_LENGTH) ->
         raise MalformedHeader(f"first column must be {CSV_TIME_COLUMN!r}")
     out = [TIME_COLUMN]
     for name in columns[1:]:
-        m = _CSV_NAME.match(name)
+        m = _CSV_NAME.fullmatch(name)
         if not m or len(m.group(1)) <= quote_length or m.group(2) not in FIELDS:
             raise MalformedHeader(f"malformed column name {name!r}")
         out.append(f"{m.group(1).lower()}_{m.group(2)}")
@@ -160,16 +161,16 @@ def split_rows(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cols = [F.col(f"`{c}`") for c in wide.columns]
     distinct_rows = wide.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_hour = Window.partitionBy(TIME_COLUMN)
-    tagged = distinct_rows.withColumn("_versions", F.count(F.lit(1)).over(per_hour)) \
-                          .withColumn("datetime", parsed_hour())
-    reason = (F.when(F.col("datetime").isNull(), F.lit("unparseable_hour"))
-              .when(F.col("_versions") > 1, F.lit("conflicting_copies")))
-    tagged = tagged.withColumn("_reason", reason)
-    good = tagged.filter(F.col("_reason").isNull()).drop("_reason", "_versions", "_copies")
-    bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason") \
-                .withColumnRenamed("_copies", "copies").drop("_versions")
-    return good, bad
+    tagged = distinct_rows.withColumn("datetime", parsed_hour())
+    # Unparseable texts never meet: very many rows can share one, such as an empty text.
+    parsed = tagged.filter(F.col("datetime").isNotNull())
+    conflicts = parsed.groupBy("datetime").agg(F.count(F.lit(1)).alias("_versions")).filter("_versions > 1").select("datetime")
+    good = parsed.join(conflicts, "datetime", "left_anti")
+    bad = tagged.filter(F.col("datetime").isNull()).withColumn("reason", F.lit("unparseable_hour")).unionByName(
+        parsed.join(conflicts, "datetime", "left_semi").withColumn("reason", F.lit("conflicting_copies")))
+    order = [*wide.columns, "datetime"]
+    return good.select(*[F.col(f"`{c}`") for c in order]), bad.select(
+        *[F.col(f"`{c}`") for c in order], "reason", F.col("_copies").alias("copies"))
 
 
 def to_long(rows: DataFrame, pairs: dict[str, dict[str, str]]) -> DataFrame:

@@ -470,22 +470,6 @@ MODEL_AVERAGES_SQL = pipeline_sql(MODEL_AVERAGES_SELECT)
 ROI_AVERAGES_SQL = pipeline_sql("SELECT model, venue, pair, mean_roi, folds_used, rank FROM roi_ranked")
 ROI_PIVOT_TABLE_SQL = pipeline_sql("SELECT model, venue, pair, roi_cell, avg_roi FROM roi_pivot")
 ROI_ABS_MAX_SQL = pipeline_sql("SELECT max(abs(roi_cell)) AS abs_max, count(roi_cell) AS cells FROM roi_pivot")
-APPROX_AUC_BINNED_SELECT = ("""
-SELECT venue, pair, fold, model, CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg,
-  CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN
-    sum(pos * (neg_below + neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE)) END
-    AS auc_approx
-FROM (
-  SELECT *, coalesce(sum(neg) OVER (PARTITION BY venue, pair, fold, model ORDER BY bin
-                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
-  FROM (SELECT venue, pair, fold, model,
-               least(greatest(floor(proba * 1000), 0), 999) AS bin,
-               sum(label) AS pos, sum(1 - label) AS neg
-        FROM signals GROUP BY ALL))
-GROUP BY venue, pair, fold, model
-""")
-APPROX_AUC_BINNED_SQL = pipeline_sql(APPROX_AUC_BINNED_SELECT)
-
 
 # ---- curation and quality -----------------------------------------------------
 

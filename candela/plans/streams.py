@@ -27,7 +27,7 @@ def merge_batch(spark: SparkSession, batch_rows: DataFrame, store_dir: str, batc
     if store.applied(spark, log, batch_name):
         return False
     path = f"{store_dir}/versions"
-    batch = incremental.version_rows(batch_rows).persist()
+    batch = incremental.version_rows(batch_rows, batch_name).persist()
     try:
         days = [r[0] for r in batch.select("day").distinct().collect()]
         stored = store.read(spark, path, incremental.CANDLE_STORE_SCHEMA).filter(F.col("day").isin(days))
@@ -75,18 +75,20 @@ def refresh_bars(spark: SparkSession, candles: DataFrame, store_dir: str, since,
                  max_chunks: int | None = None) -> int:
     """Applies deliveries from ``since`` on, one ingestion day at a time. A
     chunk rebuilds the buckets its rows touch from every delivery so far,
-    upserts them and is then recorded; recorded chunks are skipped, so a
-    stopped refresh resumes where it ended. Returns chunks applied now.
+    upserts them and is then recorded with its latest ingested_at. Recorded
+    chunks are skipped, so a stopped refresh resumes where it ended; a day that
+    has received deliveries since is applied again. Returns chunks applied now.
 
     The raw feed is scanned once per run, not once per chunk: every delivery
     of every bucket that a pending chunk touches is extracted in one pass and
     stored, and each chunk then reads only that stored extract (a chunk needs
     exactly the rows of its buckets delivered before its end)."""
     new = candles.filter(F.col("ingested_at") >= F.lit(since))
-    # One value per ingestion day: a short list.
-    days = sorted(r[0] for r in new.select(F.to_date("ingested_at")).distinct().collect())
+    # One row per ingestion day: a short list.
+    latest = dict(new.groupBy(F.to_date("ingested_at")).agg(F.max("ingested_at")).collect())
     log = f"{store_dir}/applied"
-    pending = [d for d in days if not store.applied(spark, log, f"day-{d:%Y%m%d}")]
+    names = {day: f"until-{last:%Y%m%dT%H%M%S%f}" for day, last in latest.items()}
+    pending = [day for day in sorted(names) if not store.applied(spark, log, names[day])]
     if max_chunks is not None:
         pending = pending[:max_chunks]
     if not pending:
@@ -103,7 +105,7 @@ def refresh_bars(spark: SparkSession, candles: DataFrame, store_dir: str, since,
         rows = _rows_of_buckets(extract.filter(F.col("ingested_at") < end), buckets)
         curated = curation.curated_candles(rows)
         incremental.upsert_bars(incremental.rebuilt_bars(curated, buckets), f"{store_dir}/bars")
-        store.mark_applied(spark, log, f"day-{day:%Y%m%d}")
+        store.mark_applied(spark, log, names[day])
     return len(pending)
 
 

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from candela.session import shared_dir
 
@@ -31,10 +30,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table, or an empty one with ``schema`` before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str,

@@ -38,7 +38,7 @@ def _versions_stream(rows: DataFrame) -> DataFrame:
 
 
 def _store_rows(changed: DataFrame) -> DataFrame:
-    return curation.classify(changed).withColumn("day", F.to_date("open_time")).select(
+    return curation.classify(changed).withColumns({"batch": F.lit(""), "day": F.to_date("open_time")}).select(
         *[f.name for f in incremental.CANDLE_STORE_SCHEMA.fields])
 
 

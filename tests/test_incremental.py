@@ -69,3 +69,38 @@ def test_bar_refresh_resumes_after_a_stop(spark, tmp_path):
     want = four_hour_bars(curation.curated_candles(feed))
     key = ["venue", "pair", "bar_start"]
     assert _rows(got.select(*want.columns), key) == _rows(want, key)
+
+
+def test_merge_stopped_before_its_record_counts_no_delivery_twice(spark, tmp_path, monkeypatch):
+    feed = _feed(spark)
+    cut = dt.datetime(2024, 3, 2, 0)
+    base = str(tmp_path / "stopped")
+    incremental.upsert_versions(incremental.version_rows(
+        feed.filter(F.col("ingested_at") < F.lit(cut))), f"{base}/versions")
+    later = feed.filter(F.col("ingested_at") >= F.lit(cut))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "mark_applied", stop)
+        try:
+            streams.merge_batch(spark, later, base, "batch-1")
+        except KeyboardInterrupt:
+            pass
+    assert streams.merge_batch(spark, later, base, "batch-1")
+    stored = store.read(spark, f"{base}/versions", incremental.CANDLE_STORE_SCHEMA)
+    assert stored.agg(F.sum("versions")).first()[0] == feed.count()
+
+
+def test_bar_refresh_twice_within_a_day_applies_later_deliveries(spark, tmp_path):
+    feed = _feed(spark)
+    cut, nine = dt.datetime(2024, 3, 2, 0), dt.datetime(2024, 3, 2, 9)
+    base = str(tmp_path / "same-day")
+    streams.build_bars(spark, feed.filter(F.col("ingested_at") < F.lit(cut)), base)
+    assert streams.refresh_bars(spark, feed.filter(F.col("ingested_at") < F.lit(nine)), base, cut) == 1
+    assert streams.refresh_bars(spark, feed, base, cut) >= 1
+    got = incremental.bar_view(store.read(spark, f"{base}/bars", incremental.BAR_STORE_SCHEMA))
+    want = four_hour_bars(curation.curated_candles(feed))
+    key = ["venue", "pair", "bar_start"]
+    assert _rows(got.select(*want.columns), key) == _rows(want, key)

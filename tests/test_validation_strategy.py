@@ -3,8 +3,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from candela.config import StrategyParams, ValidationParams
+from candela.functions.scalar import log_ratio
 from candela.operators import metrics, reports, strategy, validation
 from candela.operators.windows import series_window
 
@@ -79,7 +81,7 @@ def test_auc_against_pairwise_count(spark):
             assert exact[g] is None and binned[g] is None
         else:
             assert exact[g] == pytest.approx(want)
-            # Scores on a 0.01 grid never share a 0.001 bin unless equal.
+            # Fewer label-0 rows than bins: every score of theirs is a cut.
             assert binned[g] == pytest.approx(want)
 
 
@@ -152,11 +154,33 @@ def test_roi_table_worked_example(spark):
     assert ranks == {"A": 1, "B": 2, "C": 3}
 
 
-def test_ordered_position_is_a_dense_total_order(spark):
-    rng = random.Random(4)
-    rows = [(i, rng.choice([None, rng.random()])) for i in range(500)]
-    df = spark.createDataFrame(rows, "id int, x double").repartition(6)
-    from pyspark.sql import functions as F
-    got = reports.ordered_position(df, [F.desc_nulls_last("x"), F.asc("id")]).collect()
-    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
-    assert sorted((r.rank, r.id) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
+def test_binned_auc_keeps_its_bound_for_crowded_and_tied_scores(spark):
+    rng = random.Random(5)
+    cases = {
+        "crowded": [(0.5 + rng.random() / 1000, rng.randint(0, 1)) for _ in range(3000)],
+        "tied": [(rng.choice([0.2, 0.5, 0.5, 0.9]), rng.randint(0, 1)) for _ in range(3000)],
+        "unbalanced": [(rng.random() ** 3, int(rng.random() < 0.02)) for _ in range(3000)],
+    }
+    rows = [(name, 1, "m", p + 0.0002 * y, y) for name, case in cases.items() for p, y in case]
+    df = spark.createDataFrame(rows, "venue string, fold int, model string, proba double, label int").withColumn("pred", F.lit(1))
+    exact = {r.venue: r.auc for r in metrics.accuracy_and_auc(df, KEYS).collect()}
+    binned = {r.venue: r.auc_approx for r in metrics.binned_auc(df, KEYS).collect()}
+    assert all(abs(exact[name] - binned[name]) <= 0.01 for name in cases), (exact, binned)
+
+
+def test_ranks_over_many_range_partitions_are_dense(spark, tmp_path):
+    report = spark.range(0, 30_000, 1, 16).select(
+        F.lit("m").alias("model"), F.lit("v").alias("venue"), F.format_string("p%05d", "id").alias("pair"),
+        F.when(F.col("id") % 7 > 0, F.rand(3)).alias("roi"))
+    path = str(tmp_path / "ranks")
+    reports.roi_averages(report, ["venue", "pair"]).write.parquet(path)
+    got = spark.read.parquet(path).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 30_001))
+    order = [(r.mean_roi is None, -(r.mean_roi or 0), r.pair) for r in got]
+    assert order == sorted(order)
+
+
+def test_non_finite_ratio_is_null(spark):
+    row = spark.createDataFrame([(1e300, 1e-300, 2.0)], "a double, b double, c double").select(
+        log_ratio("a", "b").alias("over"), log_ratio("b", "a").alias("under"), log_ratio("c", "c").alias("one")).first()
+    assert tuple(row) == (None, None, 0.0)
