@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
+from candela.llm.groups import join_groups
 from candela.llm.rolling import BYTE_CODES, Stretches, mixed
 from candela.llm.stored import stored
 from candela.llm.tables import keyed_texts
-from candela.llm.tiles import compared_here, in_tiles, smallest_reachable
+from candela.llm.tiles import compared_here, in_tiles, smallest_reachable, with_chunks
 from candela.llm.words import LOWER, byte_blocks, word_bounds
 
 HASHES, ROWS, BITS = 128, 4, 4
@@ -38,7 +39,10 @@ PRINTS = pa.schema([
     ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
     ("bands", pa.list_(pa.int64())), ("bits", pa.binary()),
 ])
-SETS = pa.schema([("doc_id", pa.int64()), ("block", pa.int64()), ("bits", pa.binary()), ("shingles", pa.binary())])
+SETS = pa.schema([
+    ("doc_id", pa.int64()), ("block", pa.int64()), ("bits", pa.binary()), ("chunk", pa.int32()), ("chunks", pa.int32()),
+    ("shingles", pa.binary()),
+])
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +128,8 @@ def _sets(words: int):
             for row, end, data, starts in byte_blocks(batch.column(1)):
                 shingles, first = shingle_sets(data, starts, words)
                 sets = [shingles[a:b].tobytes() for a, b in zip(first, first[1:])]
-                ids, blocks, bits = (batch.column(i).slice(row, end - row) for i in (0, 2, 3))
-                yield pa.record_batch([ids, blocks, bits, pa.array(sets, pa.binary())], schema=SETS)
+                others = [batch.column(i).slice(row, end - row) for i in (0, 2, 3, 4, 5)]
+                yield pa.record_batch([*others, pa.array(sets, pa.binary())], schema=SETS)
 
     return task
 
@@ -179,19 +183,26 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75, til
         "signatures",
     )
     same = ["set_a", "set_b", "n_shingles"]
-    classes = prints.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    members = stored(prints.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n_shingles", "class_id"), "classes")
-    first = members.filter("doc_id = class_id").select("doc_id").distinct()
-    keys = prints.join(first, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("key"))
+    some = prints.filter("n_shingles > 0")
+    classes = stored(some.groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "classes")
+    first = classes.select(F.col("class_id").alias("doc_id")).distinct()
+    keys = some.join(first, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("key"))
     heads = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last")
-    groups = connected_components(keys.join(heads, "key").select("a", F.col("doc_id").alias("b")))
-    groups = groups.join(prints.select(F.col("doc_id").alias("node"), "bits"), "node")
+    groups = stored(
+        connected_components(keys.join(heads, "key").select("a", F.col("doc_id").alias("b"))).withColumnRenamed("node", "doc_id"),
+        "candidate-groups",
+    )
+    dealt = with_chunks(groups, "component", "doc_id", tile).join(some.select("doc_id", "bits"), "doc_id")
     sets = (
-        texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "text", "component", "bits")
-        .mapInArrow(_sets(words), "doc_id long, block long, bits binary, shingles binary")
+        texts.join(dealt, "doc_id").select("doc_id", "text", "component", "bits", "chunk", "chunks")
+        .mapInArrow(_sets(words), "doc_id long, block long, bits binary, chunk int, chunks int, shingles binary")
     )
-    links = in_tiles(sets, "block", "doc_id", tile).groupBy("block", "low", "high").applyInPandas(_confirmed(percent), "a long, b long")
+    links = in_tiles(sets).groupBy("block", "low", "high").applyInPandas(_confirmed(percent), "a long, b long")
     found = connected_components(links).withColumnRenamed("node", "class_id")
-    return members.join(found, "class_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id")
+    placed = stored(
+        classes.join(found, "class_id", "left").select(*same, "copies", F.coalesce("component", "class_id").alias("component_id")),
+        "placed-classes",
     )
+    result = ["doc_id", "n_shingles", "component_id"]
+    alone = prints.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return join_groups(some.select("doc_id", *same), placed, same, "copies").select(*result).unionByName(alone)

@@ -6,23 +6,35 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.llm.groups import join_groups
 
-def in_tiles(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
-    """Deals each group's rows to tiles so that any two rows share one.
 
-    A group of up to ``size`` rows is one tile. A larger one is cut into
-    chunks by a hash of ``key``, and each pair of chunks makes a tile of about
-    twice ``size`` rows, so a task never holds a whole large group. Adds
-    ``chunk`` and the tile's ``low`` and ``high`` chunk; rows with equal chunks
-    are to be compared in the tile where low = high only.
+def with_chunks(members: DataFrame, group: str, key: str, size: int) -> DataFrame:
+    """Cuts each group of more than ``size`` rows into chunks by a hash of ``key``.
+
+    Adds ``chunk`` and ``chunks``, their number in the group. ``members`` is
+    read more than once; it needs no other columns than the group and the key.
+    """
+    sizes = members.groupBy(group).agg(F.count("*").alias("_rows"))
+    return (
+        join_groups(members, sizes, [group], "_rows")
+        .withColumn("chunks", F.ceil(F.col("_rows") / size).cast("int"))
+        .withColumn("chunk", F.pmod(F.xxhash64(key), F.col("chunks")).cast("int"))
+        .drop("_rows")
+    )
+
+
+def in_tiles(rows: DataFrame) -> DataFrame:
+    """Deals rows with ``chunk`` and ``chunks`` to tiles so that any two of a group share one.
+
+    Each pair of a group's chunks makes a tile, so a task never holds a whole
+    large group. Adds the tile's ``low`` and ``high`` chunk; rows with equal
+    chunks are to be compared in the tile where low = high only.
     """
-    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / size).alias("_chunks"))
     return (
-        rows.join(sizes, group)
-        .withColumn("chunk", F.pmod(F.xxhash64(key), F.col("_chunks")).cast("int"))
-        .withColumn("_other", F.explode(F.expr("sequence(0, cast(_chunks as int) - 1)")))
+        rows.withColumn("_other", F.explode(F.expr("sequence(0, chunks - 1)")))
         .withColumns({"low": F.least("chunk", "_other"), "high": F.greatest("chunk", "_other")})
-        .drop("_chunks", "_other")
+        .drop("chunks", "_other")
     )
 
 
