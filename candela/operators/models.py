@@ -10,12 +10,12 @@ thread pool against a stored, pruned copy of the scaled folds.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.config import ModelParams
@@ -26,62 +26,133 @@ PREDICTION_SCHEMA = (
 )
 GROUP = ("venue", "pair", "fold")
 
+#: Takes features and 0/1 labels, both labels present, and returns a function
+#: from features to the probability of label 1.
+Classifier = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], np.ndarray]]
+
 
 def sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 1000, tol: float = 1e-10) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 1000, tol: float = 1e-10,
+                 strength: float = 1.0) -> np.ndarray:
     """Weights (last entry the intercept) minimising
-    0.5 |w|^2 + sum log-loss(sigmoid(x w + b), y); the intercept is not
-    penalised. Newton's method; the objective is strictly convex in w."""
+    0.5 |w|^2 + strength * sum log-loss(sigmoid(x w + b), y); the intercept is
+    not penalised. Newton's method; a step that would raise the loss is halved."""
     n, d = x.shape
     xb = np.hstack([x, np.ones((n, 1))])
     penalty = np.ones(d + 1)
     penalty[-1] = 0.0
+
+    def loss(w: np.ndarray) -> float:
+        z = xb @ w
+        return 0.5 * (penalty * w) @ w + strength * (np.logaddexp(0.0, z) - y * z).sum()
+
     w = np.zeros(d + 1)
+    now = loss(w)
     for _ in range(max_iter):
         p = sigmoid(xb @ w)
-        grad = xb.T @ (p - y) + penalty * w
-        hess = (xb * (p * (1.0 - p))[:, None]).T @ xb + np.diag(penalty)
+        grad = strength * (xb.T @ (p - y)) + penalty * w
+        hess = strength * (xb * (p * (1.0 - p))[:, None]).T @ xb + np.diag(penalty)
         try:
             step = np.linalg.solve(hess, grad)
         except np.linalg.LinAlgError:
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-        w = w - step
+        new = loss(w - step)
+        while new > now + 1e-12 * (1.0 + now) and np.max(np.abs(step)) >= tol:
+            step = step / 2.0
+            new = loss(w - step)
+        w, now = w - step, new
         if np.max(np.abs(step)) < tol:
             break
     return w
 
 
-def logistic_predictions(scaled: DataFrame, features: Sequence[str],
-                         params: ModelParams = ModelParams(),
-                         name: str = "LogisticRegression") -> DataFrame:
-    """One row per test row of every (series, fold) group."""
+def logistic(max_iter: int = 1000, strength: float = 1.0) -> Classifier:
+    def fit(x: np.ndarray, y: np.ndarray):
+        w = fit_logistic(x, y, max_iter, strength=strength)
+        return lambda rows: sigmoid(rows @ w[:-1] + w[-1])
+    return fit
+
+
+def naive_bayes(x: np.ndarray, y: np.ndarray):
+    """Independent normal features per label; variances are raised by 1e-9."""
+    parts = [(np.log((y == k).mean()), x[y == k].mean(0), x[y == k].var(0) + 1e-9) for k in (0, 1)]
+
+    def score(rows: np.ndarray) -> np.ndarray:
+        s0, s1 = (share - 0.5 * (np.log(v) + (rows - m) ** 2 / v).sum(1) for share, m, v in parts)
+        return sigmoid(s1 - s0)
+    return score
+
+
+def grouped_predictions(scaled: DataFrame, features: Sequence[str],
+                        classifiers: Mapping[str, Classifier]) -> DataFrame:
+    """One row per test row of every (series, fold) group and named classifier.
+    A group whose train labels are all equal gets that label from all of them."""
     feats = list(features)
-    max_iter = params.logistic_max_iter
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
         train = pdf[pdf["role"] == "train"]
         test = pdf[pdf["role"] == "test"]
-        y = train["label"].to_numpy(dtype=float)
-        if len(test) == 0:
-            proba = np.array([], dtype=float)
-        elif len(train) == 0 or y.min() == y.max():
-            proba = np.full(len(test), float(y[0]) if len(train) else 0.5)
-        else:
-            w = fit_logistic(train[feats].to_numpy(dtype=float), y, max_iter)
-            proba = sigmoid(test[feats].to_numpy(dtype=float) @ w[:-1] + w[-1])
-        return pd.DataFrame({
-            "venue": test["venue"], "pair": test["pair"], "fold": test["fold"].astype("int32"),
-            "model": name, "bar_start": test["bar_start"], "label": test["label"].astype("int32"),
-            "proba": proba, "pred": (proba >= 0.5).astype("int32"),
-        })
+        x, y = train[feats].to_numpy(dtype=float), train["label"].to_numpy(dtype=float)
+        rows = test[feats].to_numpy(dtype=float)
+        parts = []
+        for name, fit in classifiers.items():
+            if len(test) == 0 or len(train) == 0 or y.min() == y.max():
+                proba = np.full(len(test), float(y[0]) if len(train) else 0.5)
+            else:
+                proba = fit(x, y)(rows)
+            parts.append(pd.DataFrame({
+                "venue": test["venue"], "pair": test["pair"], "fold": test["fold"].astype("int32"),
+                "model": name, "bar_start": test["bar_start"], "label": test["label"].astype("int32"),
+                "proba": proba, "pred": (proba >= 0.5).astype("int32"),
+            }))
+        return pd.concat(parts)
 
     cols = [*GROUP, "bar_start", "role", *feats, "label"]
     return scaled.select(*cols).groupBy(*GROUP).applyInPandas(per_group, PREDICTION_SCHEMA)
 
 
+def logistic_predictions(scaled: DataFrame, features: Sequence[str],
+                         params: ModelParams = ModelParams(),
+                         name: str = "LogisticRegression") -> DataFrame:
+    """One row per test row of every (series, fold) group."""
+    return grouped_predictions(scaled, features, {name: logistic(params.logistic_max_iter)})
+
+
+def fitted_logistic(train: DataFrame, keys: Sequence[str], features: Sequence[str],
+                    params: ModelParams = ModelParams()) -> DataFrame:
+    """One logistic regression per group of unscaled train rows, as a table:
+    keys, train_rows, weights (last the intercept) and the means and deviations
+    that scale the features. Where all labels are equal, the intercept is infinite."""
+    feats, max_iter = list(features), params.logistic_max_iter
+    types = dict(train.dtypes)
+
+    def per_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = pdf[feats].to_numpy(dtype=float), pdf["label"].to_numpy(dtype=float)
+        means = x.mean(0)
+        deviations = np.where(x.min(0) == x.max(0), 1.0, x.std(0))
+        if y.min() == y.max():
+            weights = np.append(np.zeros(len(feats)), np.inf if y[0] else -np.inf)
+        else:
+            weights = fit_logistic((x - means) / deviations, y, max_iter)
+        return pd.DataFrame([[*key, len(pdf), weights, means, deviations]])
+
+    schema = ", ".join([*[f"{k} {types[k]}" for k in keys], "train_rows long", "weights array<double>",
+                        "means array<double>", "deviations array<double>"])
+    return train.select(*keys, *feats, "label").groupBy(*keys).applyInPandas(per_group, schema)
+
+
+def logistic_probability(features: Sequence[str]) -> Column:
+    """Probability of label 1 for rows that carry the columns of ``fitted_logistic``;
+    NULL if a feature is."""
+    z = F.element_at("weights", -1)
+    for i, name in enumerate(features):
+        z = z + F.col("weights")[i] * (F.col(name) - F.col("means")[i]) / F.col("deviations")[i]
+    return 1.0 / (1.0 + F.exp(-z))
+
+
 def random_forest(params: ModelParams = ModelParams()):
     from pyspark.ml.classification import RandomForestClassifier
     return RandomForestClassifier(

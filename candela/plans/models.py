@@ -95,6 +95,22 @@ def walk_forward_evaluation(spark, folder):
     return accuracy_and_auc(preds, pl.MODEL_KEYS).select(*pl.MODEL_KEYS, "accuracy", "auc")
 
 
+def model_rois(fold_table: DataFrame, preds: DataFrame,
+               strategy: StrategyParams = StrategyParams()) -> DataFrame:
+    """ROI of each model's signals beside buy-and-hold and the RSI rule on the same fold."""
+    held = pl.buy_hold_roi(fold_table).select(*pl.FOLD_KEYS, F.col("roi").alias("buy_hold_roi"))
+    rule = pl.rsi_strategy_roi(fold_table, strategy).select(*pl.FOLD_KEYS, F.col("roi").alias("rsi_roi"))
+    return pl.strategy_roi(preds, strategy).join(held, [*pl.FOLD_KEYS]).join(rule, [*pl.FOLD_KEYS]).select(
+        *pl.MODEL_KEYS, "roi", "buy_hold_roi", "rsi_roi")
+
+
+def model_roi_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a fitted model's signals beat holding the pair or the RSI rule, per series and fold."""
+    out = job_dir(spark, "model_roi_walk_forward")
+    labelled = write_table(q.labelled(spark, folder), f"{out}/dataset", sort_by=["venue", "pair", "bar_start"])
+    return model_rois(pl.folds(labelled), prediction_table(spark, labelled, out))
+
+
 def backtest(spark: SparkSession, labelled: DataFrame, out: str,
              validation: ValidationParams = ValidationParams(),
              params: ModelParams = ModelParams(),
