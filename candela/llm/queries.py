@@ -54,23 +54,31 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose second half comes from
-    the next document, with the estimated likeness to both."""
-    documents = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    prints = stored(
-        documents.select("doc_id", F.length("text").cast("long").alias("n_chars"), fingerprint(F.col("text")).alias("fingerprint")), "fingerprints"
-    )
-    numbered = stored(with_total_before(prints, [F.col("doc_id")], "place"), "numbered")
-    count = F.lit(prints.count())
-    following = numbered.select(F.pmod(F.col("place") - 1, count).alias("place"), F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_print"))
-    pairs = stored(numbered.withColumnRenamed("doc_id", "id").join(following, "place").drop("place"), "next-documents")
+    the next document, with the estimated likeness to both.
+
+    Documents follow each other by doc_id, a missing one before all others, and
+    the first comes after the last. Rows that repeat a doc_id have the same next
+    document; if that one is repeated itself, its smallest text is taken.
+    """
+    first = F.lit(-(1 << 63))
+    documents = table(spark, folder, "documents").select(F.coalesce("doc_id", first).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
+    sizes = documents.groupBy("place").agg(F.max(F.length("text")).alias("longest"))
+    numbered = stored(with_total_before(sizes, [F.col("place")], "number"), "numbered")
+    count = F.lit(numbered.count())
+    following = numbered.select(F.pmod(F.col("number") - 1, count).alias("number"), F.col("place").alias("next_place"))
+    pairs = stored(numbered.withColumnRenamed("place", "id").join(following, "number").drop("number"), "next-documents")
     # A text first meets the row of the document before it, which takes its beginning,
-    # then its own row. Both joins read documents by doc_id, so one shuffle serves both.
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    heads = documents.join(pairs, documents.doc_id == pairs.next_id).select(
-        "id", "n_chars", "fingerprint", "next_print", F.left("text", half).alias("head")
+    # then its own row. Both joins read the same columns by place, so one shuffle serves both.
+    texts = documents.withColumn("fingerprint", fingerprint(F.col("text")))
+    head = F.left("text", F.floor(F.col("longest") / 2).cast("int"))
+    heads = texts.join(pairs, texts.place == pairs.next_place).groupBy("id").agg(
+        F.min(F.struct(head.alias("head"), F.col("fingerprint").alias("print"))).alias("next")
     )
-    edited = documents.join(heads, documents.doc_id == heads.id).withColumn(
-        "edited", F.concat(F.left("text", F.col("n_chars").cast("int") - half), "head")
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = texts.join(heads, texts.place == heads.id).select(
+        F.nullif("place", first).alias("doc_id"), size.cast("long").alias("n_chars"), "fingerprint", F.col("next.print").alias("next_print"),
+        F.concat(F.left("text", size - half), F.left("next.head", half)).alias("edited"),
     )
     return edited.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_print"

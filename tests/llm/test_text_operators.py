@@ -1,5 +1,6 @@
 """Text operators against brute force on small made-up documents."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -17,6 +18,7 @@ from candela.llm.near_duplicates import near_duplicates
 from candela.llm.packing import best_fit, configurations, pack
 from candela.llm.passages import drop_repeated_passages
 from candela.llm.quality import quality_score, train
+from candela.llm.queries import edited_fingerprints
 from candela.llm.site_lines import drop_boilerplate
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -119,6 +121,23 @@ def test_fingerprints(spark, docs):
         assert abs(r.near - len(a & b) / len(a | b)) < 0.15
 
 
+def test_edited_fingerprints_take_the_next_document(spark, tmp_path):
+    texts = [(5, "ab cd ef gh"), (None, "a lone row"), (9, None), (7, "xyz"), (7, "longer than the other"), (2, "\u00fcber \U0001f600 all")]
+    spark.createDataFrame(texts, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    order = {None: "", **{k: "" for k in (2, 5, 7, 9)}}
+    for key, text in sorted(texts, key=lambda r: r[1] or "", reverse=True):
+        order[key] = text or ""
+    keys = list(order)
+    want = []
+    for key, text in texts:
+        text, following = text or "", order[keys[(keys.index(key) + 1) % len(keys)]]
+        half = len(text) // 2
+        want.append((key, len(text), hashlib.sha256((text[: len(text) - half] + following[:half]).encode()).hexdigest()))
+    got = edited_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.n_chars, r.edited_sha256) for r in got) == sorted((k or 0, n, h) for k, n, h in want)
+    assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
+
+
 def test_curriculum(docs, rows):
     plan = curriculum(docs).collect()
     again = {(r.doc_id, r.source): r.positions for r in curriculum(docs.repartition(5)).collect()}
