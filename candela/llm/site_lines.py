@@ -3,6 +3,10 @@
 A line's frequency is relative to its site: pages of the site that contain it,
 divided by all pages of the site. Menus, notices and footers exceed the
 allowed ratio, whereas a line that many sites use once stays.
+
+Edited copies of one page share most of their lines too, and these are its
+content. So pages that hold a frequent line are compared by fingerprint with a
+few of them, and near copies count as one page.
 """
 
 from __future__ import annotations
@@ -10,6 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candela.llm.fingerprints import fingerprint, likeness
+from candela.llm.stored import stored
+
+#: Pages of a line that its other pages are compared with. A group of copies
+#: with a third of the pages is among them with a chance of 0.998.
+EXAMPLES = 16
+
+#: Likeness from which two pages count as one. Two copies of a text that each
+#: have a sixth of it rewritten in different places are just as alike.
+NEAR = 0.5
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -19,19 +34,51 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _near(a: Column, b: Column) -> Column:
+    return likeness(a, b) >= NEAR
+
+
+def _different_pages(documents: DataFrame, site: str, often: DataFrame) -> DataFrame:
+    """``often`` (site, line, n, total) with near copies counted once in n and total."""
+    lines = often.groupBy("site").agg(F.collect_list("line").alias("lines")).withColumnRenamed("site", "_site")
+    held = documents.join(lines, documents[site].eqNullSafe(F.col("_site"))).select(
+        F.col("_site").alias("site"), "text", F.array_intersect(F.transform(_lines(F.col("text")), _key), "lines").alias("held")
+    )
+    held = held.filter(F.size("held") > 0).select("site", F.xxhash64("text").alias("page"), fingerprint(F.col("text")).alias("print"), "held")
+    held = stored(held.dropDuplicates(["site", "page"]).select("site", "page", "print", F.explode("held").alias("line")), "pages-with-frequent-lines")
+    examples = held.groupBy("site", "line").agg(
+        F.array_distinct(F.array(*[F.min_by("print", F.xxhash64("page", F.lit(i))) for i in range(EXAMPLES)])).alias("examples")
+    ).withColumnsRenamed({"site": "_site", "line": "_line"})
+    apart = ~F.exists("examples", lambda example: _near(F.col("print"), example))
+    others = held.join(examples, F.col("site").eqNullSafe(F.col("_site")) & (F.col("line") == F.col("_line"))).groupBy("_site", "_line").agg(
+        F.count_if(apart).alias("others"), F.first("examples").alias("examples")
+    )
+    # Of examples that are near each other, the first counts.
+    chosen = F.aggregate(
+        "examples", F.array().cast("array<string>"),
+        lambda kept, example: F.when(F.exists(kept, lambda k: _near(k, example)), kept).otherwise(F.array_append(kept, example)),
+    )
+    counted = others.select("_site", "_line", (F.col("others") + F.size(chosen)).alias("different"))
+    return often.join(counted, F.col("site").eqNullSafe(F.col("_site")) & (F.col("line") == F.col("_line"))).select(
+        "site", "line", F.col("different").alias("n"), (F.col("total") - F.col("n") + F.col("different")).alias("total")
+    )
+
+
 def boilerplate_lines(documents: DataFrame, site: str, ratio: float, min_pages: int) -> DataFrame:
     """One row per site with boilerplate: the site and ``lines``, the hashes of
     those lines. A site has at most (lines per page / ratio) of them."""
-    pages = documents.filter(F.col("text").isNotNull()).select(
+    documents = documents.filter(F.col("text").isNotNull())
+    pages = documents.select(
         F.col(site).alias("site"), F.xxhash64("text").alias("page"), F.array_distinct(F.transform(_lines(F.col("text")), _key)).alias("keys")
     )
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("total"))
     counts = pages.select("site", "page", F.explode("keys").alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
-    often = counts.filter((F.col("n") >= min_pages) & (F.col("line") != _key(F.lit("")))).withColumnRenamed("site", "_site")
-    return (
-        often.join(totals, F.col("_site").eqNullSafe(F.col("site"))).filter(F.col("n") > ratio * F.col("total"))
-        .groupBy("site").agg(F.collect_list("line").alias("lines"))
+    counts = counts.filter((F.col("n") >= min_pages) & (F.col("line") != _key(F.lit("")))).withColumnRenamed("site", "_site")
+    frequent = (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("total"))
+    often = stored(
+        counts.join(totals, F.col("_site").eqNullSafe(F.col("site"))).filter(frequent).select("site", "line", "n", "total"), "frequent-lines"
     )
+    return _different_pages(documents, site, often).filter(frequent).groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_boilerplate(documents: DataFrame, site: str = "source", ratio: float = 0.08, min_pages: int = 10) -> DataFrame:
@@ -39,8 +86,8 @@ def drop_boilerplate(documents: DataFrame, site: str = "source", ratio: float =
 
     A line is boilerplate if more than ``ratio`` of the site's pages have it,
     and at least ``min_pages``. Lines are compared without spaces around
-    them. Copies of a page count as one page, so a page that is merely copied
-    keeps its lines. Blank lines stay, null texts stay null, and pages without
+    them. Copies of a page, edited ones too, count as one page, so a page that
+    is merely copied keeps its lines. Blank lines stay, null texts stay null, and pages without
     a site form one site.
     """
     found = boilerplate_lines(documents, site, ratio, min_pages)

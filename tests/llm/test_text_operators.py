@@ -160,6 +160,18 @@ def test_site_lines(spark):
     assert got[3] == "line 3\n" and got[100] == "copied\npage" and got[200] == "menu\nrare" and got[300] is None and len(got) == len(rows)
 
 
+def test_lines_of_edited_copies_stay(spark):
+    """A third of the pages are made-up edits of one text; each has one line replaced."""
+    rng = random.Random(8)
+    line = lambda: " ".join(rng.choice("abcdefgh") + str(rng.randint(0, 999)) for _ in range(12))
+    base = [line() for _ in range(9)]
+    edited = [base] + [[line() if i == n % 9 else text for i, text in enumerate(base)] for n in range(60)]
+    pages = edited + [[line() for _ in range(6)] for _ in range(120)]
+    rows = [(i, "\n".join([*page, "all rights reserved"]), "a") for i, page in enumerate(pages)]
+    got = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: "\n".join(page) for i, page in enumerate(pages)}
+
+
 def test_packing_round_trip(docs, rows, ranks):
     from tokenizers import Tokenizer
 
