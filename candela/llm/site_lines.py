@@ -34,6 +34,18 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _is_frequent(ratio: float, min_pages: int) -> Column:
+    """Whether a line on n of total pages exceeds ``ratio``, and not by the chance of a few pages.
+
+    On a small site the lower end of the share's confidence interval (Wilson,
+    95% one-sided) must exceed half the ratio. On large sites it always does.
+    """
+    n, total, z = F.col("n"), F.col("total"), 1.645
+    share = n / total
+    lowest = (share + z * z / (2 * total) - z * F.sqrt(share * (1 - share) / total + z * z / (4 * total * total))) / (1 + z * z / total)
+    return (n >= min_pages) & (share > ratio) & (lowest > ratio / 2)
+
+
 def _near(a: Column, b: Column) -> Column:
     return likeness(a, b) >= NEAR
 
@@ -74,18 +86,18 @@ def boilerplate_lines(documents: DataFrame, site: str, ratio: float, min_pages:
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("total"))
     counts = pages.select("site", "page", F.explode("keys").alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
     counts = counts.filter((F.col("n") >= min_pages) & (F.col("line") != _key(F.lit("")))).withColumnRenamed("site", "_site")
-    frequent = (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("total"))
+    frequent = _is_frequent(ratio, min_pages)
     often = stored(
         counts.join(totals, F.col("_site").eqNullSafe(F.col("site"))).filter(frequent).select("site", "line", "n", "total"), "frequent-lines"
     )
     return _different_pages(documents, site, often).filter(frequent).groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(documents: DataFrame, site: str = "source", ratio: float = 0.08, min_pages: int = 10) -> DataFrame:
+def drop_boilerplate(documents: DataFrame, site: str = "source", ratio: float = 0.08, min_pages: int = 3) -> DataFrame:
     """``documents`` with the same columns and rows, without boilerplate lines in text.
 
     A line is boilerplate if more than ``ratio`` of the site's pages have it,
-    and at least ``min_pages``. Lines are compared without spaces around
+    at least ``min_pages``, and more than chance explains on a small site. Lines are compared without spaces around
     them. Copies of a page, edited ones too, count as one page, so a page that
     is merely copied keeps its lines. Blank lines stay, null texts stay null, and pages without
     a site form one site.

@@ -172,6 +172,17 @@ def test_lines_of_edited_copies_stay(spark):
     assert got == {i: "\n".join(page) for i, page in enumerate(pages)}
 
 
+def test_small_sites_lose_their_boilerplate(spark):
+    rng = random.Random(9)
+    text = lambda: " ".join(rng.choice("abcdefgh") + str(rng.randint(0, 999)) for _ in range(20))
+    # Pages of each site, those with the line, and whether it goes.
+    sites = {"five": (5, 5, True), "fifty": (50, 6, True), "chance": (37, 3, False), "two": (2, 2, False)}
+    rows = [(site, i < n, text()) for site, (pages, n, _) in sites.items() for i in range(pages)]
+    df = spark.createDataFrame([(i, f"{body}\nfooter" if has else body, site) for i, (site, has, body) in enumerate(rows)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in drop_boilerplate(df).collect()}
+    assert got == {i: f"{body}\nfooter" if has and not sites[site][2] else body for i, (site, has, body) in enumerate(rows)}
+
+
 def test_packing_round_trip(docs, rows, ranks):
     from tokenizers import Tokenizer
 
