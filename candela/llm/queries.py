@@ -107,8 +107,10 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of 150% of the corpus takes, with sources weighing 3, 1, 2 in turn."""
-    return curriculum(table(spark, folder, "documents")).select(
+    """How many words of every document a mix of 150% of the corpus takes, with sources weighing 3, 1, 2 in turn.
+    Repeated rows each come back."""
+    plan = curriculum(table(spark, folder, "documents"))
+    return plan.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions"
     )
 

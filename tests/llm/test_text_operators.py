@@ -18,7 +18,7 @@ from candela.llm.near_duplicates import near_duplicates
 from candela.llm.packing import best_fit, configurations, pack
 from candela.llm.passages import drop_repeated_passages
 from candela.llm.quality import quality_score, train
-from candela.llm.queries import edited_fingerprints
+from candela.llm.queries import edited_fingerprints, source_mix
 from candela.llm.site_lines import drop_boilerplate
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -153,6 +153,16 @@ def test_curriculum(docs, rows):
     assert in_training_order(docs).count() == sum(len(r.positions) for r in plan)
 
 
+def test_source_mix_has_a_row_for_every_document_row(spark, tmp_path):
+    rows = [(i % 40, f"s{i % 2}", "one two three") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = source_mix(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
+    for source, target in {(r.source_size, r.target) for r in got}:
+        assert source == 90 and target > 0
+    assert abs(sum(r.taken for r in got) - 1.5 * 180) <= 12
+
+
 def test_site_lines(spark):
     rows = [(i, f"menu\nline {i}\n\nmenu ", "a") for i in range(20)] + [(100 + i, "copied\npage", "a") for i in range(30)]
     rows += [(200 + i, "menu\nrare", None) for i in range(3)] + [(300, None, "a")]
