@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Series keys and time columns of the tables the pipeline produces.
 SERIES_KEYS = ("venue", "pair")
@@ -103,15 +103,10 @@ class ModelParams:
     logistic_max_iter: int = 1000
     forest_trees: int = 500
     forest_max_depth: int = 30
-    # Memory for the split statistics of one pass over the rows; deep forests
-    # split many more nodes per pass with more of it (500 trees of depth 30
-    # on 3,465 rows: 339 s at MLlib's 256 MB default, 93 s at 1024 MB).
-    forest_max_memory_mb: int = 1024
     boost_rounds: int = 2500
     boost_depth: int = 3
     boost_rate: float = 0.01
     boost_subsample: float = 0.75
     boost_feature_share: float = 0.75
+    tree_bins: int = 64
     seed: int = 42
-    parallel_fits: int = 4
-    names: tuple[str, ...] = field(default=("LogisticRegression", "RandomForest", "GBT"))

@@ -1,17 +1,15 @@
 """Walk-forward classifiers: fit on each (series, fold)'s train rows and
 score P(up) on its test rows.
 
-Logistic regression fits every group in one grouped job: each group's rows
-(bounded by the series' time span, not by the data volume) go to one task
-and a Newton solve on the exact L2 objective runs there. Tree ensembles use
-MLlib's distributed learners, one fit per group, submitted from a bounded
-thread pool against a stored, pruned copy of the scaled folds.
+All groups are fitted in one grouped job: each group's rows (bounded by the
+series' time span, not by the data volume) go to one task, which fits every
+named classifier on them. A classifier is any function of the type below:
+logistic regression and naive Bayes are here, tree ensembles in ``trees``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -89,10 +87,13 @@ def naive_bayes(x: np.ndarray, y: np.ndarray):
 def grouped_predictions(scaled: DataFrame, features: Sequence[str],
                         classifiers: Mapping[str, Classifier]) -> DataFrame:
     """One row per test row of every (series, fold) group and named classifier.
-    A group whose train labels are all equal gets that label from all of them."""
+    A group whose train labels are all equal gets that label from all of them.
+    Rows are fitted in time order, so that a classifier which draws from them by
+    a fixed seed gives the same scores in every run."""
     feats = list(features)
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("bar_start")
         train = pdf[pdf["role"] == "train"]
         test = pdf[pdf["role"] == "test"]
         x, y = train[feats].to_numpy(dtype=float), train["label"].to_numpy(dtype=float)
@@ -151,60 +152,3 @@ def logistic_probability(features: Sequence[str]) -> Column:
     for i, name in enumerate(features):
         z = z + F.col("weights")[i] * (F.col(name) - F.col("means")[i]) / F.col("deviations")[i]
     return 1.0 / (1.0 + F.exp(-z))
-
-
-def random_forest(params: ModelParams = ModelParams()):
-    from pyspark.ml.classification import RandomForestClassifier
-    return RandomForestClassifier(
-        numTrees=params.forest_trees, maxDepth=params.forest_max_depth, impurity="gini",
-        featureSubsetStrategy="sqrt", bootstrap=True, seed=params.seed,
-        maxMemoryInMB=params.forest_max_memory_mb, cacheNodeIds=True,
-        featuresCol="features", labelCol="label_d")
-
-
-def boosted_trees(params: ModelParams = ModelParams()):
-    from pyspark.ml.classification import GBTClassifier
-    return GBTClassifier(
-        maxIter=params.boost_rounds, maxDepth=params.boost_depth, stepSize=params.boost_rate,
-        subsamplingRate=params.boost_subsample,
-        featureSubsetStrategy=str(params.boost_feature_share), lossType="logistic",
-        seed=params.seed, featuresCol="features", labelCol="label_d")
-
-
-def mllib_predictions(scaled: DataFrame, features: Sequence[str], make_estimator: Callable,
-                      name: str, out_dir: str, params: ModelParams = ModelParams()) -> DataFrame:
-    """Fits ``make_estimator()`` on each group's train rows and scores its
-    test rows; every group's predictions are written under ``out_dir`` and
-    the union is read back once."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    spark = scaled.sparkSession
-    feats = list(features)
-    groups = [tuple(r) for r in scaled.select(*GROUP).distinct().collect()]
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
-
-    def fit_one(i: int, key: tuple) -> None:
-        venue, pair, fold = key
-        rows = scaled.filter((F.col("venue") == venue) & (F.col("pair") == pair)
-                             & (F.col("fold") == fold))
-        train = assembler.transform(rows.filter(F.col("role") == "train")) \
-                         .withColumn("label_d", F.col("label").cast("double"))
-        test = rows.filter(F.col("role") == "test")
-        classes = [r[0] for r in train.select("label").distinct().collect()]
-        if len(classes) == 1:
-            scored = test.withColumn("proba", F.lit(float(classes[0])))
-        else:
-            model = make_estimator().fit(train)
-            scored = model.transform(assembler.transform(test)).withColumn(
-                "proba", vector_to_array("probability")[1])
-        scored.select(
-            "venue", "pair", F.col("fold").cast("int"), F.lit(name).alias("model"), "bar_start",
-            F.col("label").cast("int"), "proba", (F.col("proba") >= 0.5).cast("int").alias("pred"),
-        ).write.mode("errorifexists").parquet(f"{out_dir}/group={i}")
-
-    with ThreadPoolExecutor(max_workers=max(1, params.parallel_fits)) as pool:
-        list(pool.map(lambda a: fit_one(*a), list(enumerate(groups))))
-    if not groups:
-        return spark.createDataFrame([], PREDICTION_SCHEMA)
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(*[f"{out_dir}/group={i}" for i in range(len(groups))])

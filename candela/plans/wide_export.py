@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.config import FEATURE_COLUMNS, ModelParams, ValidationParams
+from candela.config import FEATURE_COLUMNS, ValidationParams
 from candela.operators import bars as bar_ops
 from candela.operators import reports, validation, wide
-from candela.operators.metrics import accuracy_and_auc
 from candela.plans import pipeline as pl
-from candela.plans.models import backtest, model_rois
+from candela.plans.models import Classifiers, backtest, model_comparison, stored_dataset
 from candela.plans.pipeline import series_frame
 from candela.session import job_dir
 from candela.sources.files import read_csv, write_table
@@ -119,7 +118,7 @@ def wide_export_feature_matrix(spark, folder):
 
 def symbol_report(spark: SparkSession, long: DataFrame, out: str,
                   folds: ValidationParams = ValidationParams(),
-                  models: ModelParams = ModelParams()) -> DataFrame:
+                  classifiers: Classifiers | None = None) -> DataFrame:
     """Metrics and ROI per symbol, fold and model from a long candle table.
 
     The symbols are validated like the pairs of one venue. The lists of used and
@@ -127,17 +126,14 @@ def symbol_report(spark: SparkSession, long: DataFrame, out: str,
     written under ``out``.
     """
     series = symbol_bars(long).withColumnsRenamed({"symbol": "pair", "datetime": "bar_start"})
-    labelled = write_table(pl.dataset(series_frame(series.withColumn("venue", F.lit("export")))),
-                           f"{out}/dataset", sort_by=["pair", "bar_start"])
+    labelled = stored_dataset(pl.dataset(series_frame(series.withColumn("venue", F.lit("export")))), out)
     write_table(reports.series_lists(validation.eligibility(labelled, pl.SERIES, folds), pl.SERIES), f"{out}/symbols")
-    tables = backtest(spark, labelled, out, folds, models)
-    write_table(tables["model_averages"], f"{out}/model_averages")
+    tables = backtest(labelled, out, folds, classifiers)
     fold_table = pl.folds(labelled, folds)
     spans = fold_table.filter("role = 'test'").groupBy(*pl.FOLD_KEYS).agg(
         F.min("bar_start").alias("test_start"), F.max("bar_start").alias("test_end"))
-    metrics = accuracy_and_auc(tables["predictions"], pl.MODEL_KEYS).select(*pl.MODEL_KEYS, "accuracy", "auc")
     return (
-        model_rois(fold_table, tables["predictions"]).join(metrics, [*pl.MODEL_KEYS]).join(spans, [*pl.FOLD_KEYS])
+        model_comparison(fold_table, tables["predictions"]).join(spans, [*pl.FOLD_KEYS])
         .select(F.col("pair").alias("symbol"), "fold", "model", "test_start", "test_end",
                 "accuracy", "auc", "roi", "buy_hold_roi", "rsi_roi")
     )

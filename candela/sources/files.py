@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,26 @@ def write_table(
     spark = df.sparkSession
     stored = spark.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
+
+
+def finished(spark: SparkSession, path: str) -> list[str]:
+    """The folders inside ``path`` whose write was completed, in order of their names."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(str(f.getPath().getParent()) for f in found)
+
+
+def write_part(df: DataFrame, path: str, **layout) -> DataFrame:
+    """Writes ``df`` to a new folder inside ``path``; ``finished`` lists it once it is complete."""
+    return write_table(df, f"{path}/{uuid.uuid4().hex}", **layout)
+
+
+def write_once(df: DataFrame, path: str, **layout) -> DataFrame:
+    """The table that an earlier run completed inside ``path``, or else ``df``, written there.
+
+    What a stopped run left incomplete is neither read nor removed.
+    """
+    done = finished(df.sparkSession, path)
+    if done:
+        return df.sparkSession.read.schema(df.schema).parquet(done[0]).select(*df.columns)
+    return write_part(df, path, **layout)

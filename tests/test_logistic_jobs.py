@@ -10,7 +10,7 @@ from candela.operators import models
 from candela.plans import logistic, wide_export
 from candela.plans import pipeline as pl
 from candela.plans import queries as q
-from candela.plans.models import scaled_folds
+from candela.plans.models import scaled_folds, study_models
 from candela.sources.files import write_table
 
 FOLDS = ValidationParams(n_splits=5, test_size=20, min_train=60)
@@ -101,8 +101,9 @@ def test_every_bar_of_a_period_is_traded(frame, scaled, tmp_path):
 def test_wide_export_to_roi(spark, sf001, tmp_path):
     long = wide_export.long_table(spark, sf001)
     symbols = [r.symbol for r in long.select("symbol").distinct().orderBy("symbol").limit(2).collect()]
-    small = ModelParams(names=("LogisticRegression",))
+    small = study_models(ModelParams(forest_trees=5, boost_rounds=5))
     got = wide_export.symbol_report(spark, long.filter(long.symbol.isin(symbols)), str(tmp_path / "job"), FOLDS, small).toPandas()
     used = spark.read.parquet(str(tmp_path / "job" / "symbols")).count()
-    assert used and len(got) and (got.groupby("symbol").fold.nunique() == 5).all()
+    assert used and len(got) and (got.groupby(["symbol", "model"]).fold.nunique() == 5).all()
+    assert set(got.model) == {"LogisticRegression", "RandomForest", "GBT"}
     assert (got.test_start < got.test_end).all() and got.accuracy.between(0, 1).all() and got.buy_hold_roi.notna().all()

@@ -4,9 +4,13 @@ probability range, one-class folds, and the logistic optimum."""
 import numpy as np
 import pytest
 
-from candela.config import ModelParams
-from candela.operators import models
+from pyspark.sql import functions as F
+
+from candela.config import FEATURE_COLUMNS, ModelParams
+from candela.operators import models, trees
 from candela.operators.metrics import accuracy_and_auc
+from candela.plans import models as plans
+from candela.sources.files import finished
 
 FEATS = ["x1", "x2", "x3"]
 SCHEMA = ("venue string, pair string, fold int, bar_start timestamp_ntz, role string, "
@@ -63,11 +67,69 @@ def test_logistic_fit_is_the_l2_optimum():
     assert np.max(np.abs(grad)) < 1e-8
 
 
-@pytest.mark.parametrize("kind", ["RandomForest", "GBT"])
-def test_tree_models_on_planted_signal(spark, tmp_path, kind):
-    params = ModelParams(forest_trees=20, forest_max_depth=6, boost_rounds=20, parallel_fits=2)
-    make = (lambda: models.random_forest(params)) if kind == "RandomForest" \
-        else (lambda: models.boosted_trees(params))
-    data = _planted(spark)
-    preds = models.mllib_predictions(data, FEATS, make, kind, str(tmp_path / kind), params)
-    _check_scores(preds)
+@pytest.mark.parametrize("make", [trees.random_forest, trees.boosted_trees])
+def test_tree_models_on_planted_signal(spark, make):
+    params = ModelParams(forest_trees=40, boost_rounds=200, boost_rate=0.05)
+    _check_scores(models.grouped_predictions(_planted(spark), FEATS, {"trees": make(params)}))
+
+
+def _brute_cut(bins, y):
+    """The feature and bin whose cut leaves the least squared error."""
+    errors = {}
+    for j in range(bins.shape[1]):
+        for b in range(bins[:, j].max()):
+            left = bins[:, j] <= b
+            if left.any() and not left.all():
+                errors[j, b] = sum(((y[s] - y[s].mean()) ** 2).sum() for s in (left, ~left))
+    return errors
+
+
+def test_every_node_takes_the_best_cut():
+    rng = np.random.default_rng(5)
+    bins, y = rng.integers(0, 6, (80, 3)), rng.random(80)
+    tree = trees.grow(bins, 8, y, np.ones(80), 3)
+    leaves = tree.leaves(bins)
+    for leaf in np.unique(leaves):
+        assert tree.value[leaf] == pytest.approx(y[leaves == leaf].mean())
+    inside, nodes = {0: np.arange(80)}, 0
+    while inside:
+        node, rows = inside.popitem()
+        child = tree.child[node]
+        if child == node:
+            continue
+        nodes += 1
+        errors = _brute_cut(bins[rows], y[rows])
+        assert errors[tree.feature[node], tree.cut[node]] == pytest.approx(min(errors.values()))
+        right = bins[rows, tree.feature[node]] > tree.cut[node]
+        inside |= {child: rows[~right], child + 1: rows[right]}
+    assert nodes > 3
+
+
+def test_constant_features_and_single_rows_make_leaves():
+    assert len(trees.grow(np.zeros((5, 2), int), 4, np.arange(5.0), np.ones(5), 9).value) == 1
+    score = trees.random_forest(ModelParams(forest_trees=3))(np.array([[1.0], [2.0]]), np.array([0.0, 1.0]))
+    assert ((score(np.array([[0.0], [9.0]])) >= 0) & (score(np.array([[0.0], [9.0]])) <= 1)).all()
+
+
+def test_stopped_fits_are_continued(spark, tmp_path, monkeypatch):
+    """Groups finished before a stop keep their scores; a classifier with other scores shows which were fitted anew."""
+    data = _planted(spark).withColumns({f: F.lit(0.0) for f in set(FEATURE_COLUMNS)}).cache()
+    constant = lambda p: lambda x, y: lambda rows: np.full(len(rows), p)
+    write, left = plans.write_part, [2]
+
+    def stop(*args, **kwargs):
+        if not left[0]:
+            raise KeyboardInterrupt
+        left[0] -= 1
+        return write(*args, **kwargs)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(plans, "write_part", stop)
+        with pytest.raises(KeyboardInterrupt):
+            plans.fitted_predictions(data, {"constant": constant(0.1)}, str(tmp_path), save_every=1)
+    before = spark.read.schema(models.PREDICTION_SCHEMA).parquet(*finished(spark, f"{tmp_path}/constant"))
+    kept = {r.venue for r in before.select("venue").distinct().collect()}
+    got = plans.fitted_predictions(data, {"constant": constant(0.9)}, str(tmp_path), save_every=1)
+    assert got.count() == 3 * 150
+    for r in got.select("venue", "proba").distinct().collect():
+        assert r.proba == (1.0 if r.venue == "v3" else 0.1 if r.venue in kept else 0.9)
