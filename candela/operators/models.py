@@ -9,7 +9,7 @@ logistic regression and naive Bayes are here, tree ensembles in ``trees``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Generator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,40 +33,56 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 1000, tol: float = 1e-10,
-                 strength: float = 1.0) -> np.ndarray:
-    """Weights (last entry the intercept) minimising
-    0.5 |w|^2 + strength * sum log-loss(sigmoid(x w + b), y); the intercept is
-    not penalised. Newton's method; a step that would raise the loss is halved."""
-    n, d = x.shape
-    xb = np.hstack([x, np.ones((n, 1))])
-    penalty = np.ones(d + 1)
-    penalty[-1] = 0.0
-
-    def loss(w: np.ndarray) -> float:
-        z = xb @ w
-        return 0.5 * (penalty * w) @ w + strength * (np.logaddexp(0.0, z) - y * z).sum()
-
-    w = np.zeros(d + 1)
-    now = loss(w)
+def newton(size: int, max_iter: int = 1000, tol: float = 1e-10) -> Generator[np.ndarray, tuple, np.ndarray]:
+    """Newton's method for whoever can evaluate the loss: yields points, is sent
+    (loss, gradient, second derivatives) there, and returns the minimum. A step
+    that would raise the loss is halved."""
+    w = np.zeros(size)
+    loss, grad, hess = yield w
     for _ in range(max_iter):
-        p = sigmoid(xb @ w)
-        grad = strength * (xb.T @ (p - y)) + penalty * w
-        hess = strength * (xb * (p * (1.0 - p))[:, None]).T @ xb + np.diag(penalty)
         try:
             step = np.linalg.solve(hess, grad)
         except np.linalg.LinAlgError:
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-        new = loss(w - step)
-        while new > now + 1e-12 * (1.0 + now) and np.max(np.abs(step)) >= tol:
+        new = yield w - step
+        while new[0] > loss + 1e-12 * (1.0 + loss) and np.max(np.abs(step)) >= tol:
             step = step / 2.0
-            new = loss(w - step)
-        w, now = w - step, new
+            new = yield w - step
+        w, (loss, grad, hess) = w - step, new
         if np.max(np.abs(step)) < tol:
             break
     return w
 
 
+def log_loss(xb: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple:
+    """Summed log-loss of sigmoid(xb w) with its first and second derivatives; sums over disjoint rows add up."""
+    z = xb @ w
+    p = sigmoid(z)
+    return (np.logaddexp(0.0, z) - y * z).sum(), xb.T @ (p - y), (xb * (p * (1.0 - p))[:, None]).T @ xb
+
+
+def penalised(parts: tuple, w: np.ndarray, strength: float = 1.0) -> tuple:
+    """``strength`` times the log-loss plus half the squared weights; the last, the intercept, is free."""
+    loss, grad, hess = parts
+    free = np.append(w[:-1], 0.0)
+    return 0.5 * free @ free + strength * loss, strength * grad + free, strength * hess + np.diag(np.append(np.ones(len(w) - 1), 0.0))
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 1000, tol: float = 1e-10,
+                 strength: float = 1.0) -> np.ndarray:
+    """Weights (last entry the intercept) minimising
+    0.5 |w|^2 + strength * sum log-loss(sigmoid(x w + b), y); the intercept is
+    not penalised."""
+    xb = np.hstack([x, np.ones((len(x), 1))])
+    search = newton(xb.shape[1], max_iter, tol)
+    w = next(search)
+    while True:
+        try:
+            w = search.send(penalised(log_loss(xb, y, w), w, strength))
+        except StopIteration as end:
+            return end.value
+
+
 def logistic(max_iter: int = 1000, strength: float = 1.0) -> Classifier:
     def fit(x: np.ndarray, y: np.ndarray):
         w = fit_logistic(x, y, max_iter, strength=strength)

@@ -107,3 +107,27 @@ def test_wide_export_to_roi(spark, sf001, tmp_path):
     assert used and len(got) and (got.groupby(["symbol", "model"]).fold.nunique() == 5).all()
     assert set(got.model) == {"LogisticRegression", "RandomForest", "GBT"}
     assert (got.test_start < got.test_end).all() and got.accuracy.between(0, 1).all() and got.buy_hold_roi.notna().all()
+
+
+def test_monthly_models_learn_from_all_series_before_the_month(frame, tmp_path):
+    got = logistic.monthly_scores(frame, str(tmp_path / "months")).toPandas()
+    bars = frame.toPandas().sort_values(["venue", "pair", "bar_start"])
+    bars["next_start"] = bars.groupby(["venue", "pair"]).bar_start.shift(-1)
+    rows = bars.dropna(subset=[*FEATS, "label"])
+    feats = list(logistic.COMPARABLE_FEATURES)
+    seen = 0
+    for month, part in got.groupby("month"):
+        start = np.datetime64(month)
+        train = rows[rows.next_start < start]
+        test = rows[(rows.bar_start >= start) & (rows.bar_start < start + np.timedelta64(31, "D")) & (rows.bar_start.dt.month == month.month)]
+        assert (part.train_rows == len(train)).all() and len(part) == len(test)
+        x, y = train[feats].to_numpy(float), train.label.to_numpy(float)
+        deviation = np.where(x.std(0) == 0, 1, x.std(0))
+        w = models.fit_logistic((x - x.mean(0)) / deviation, y)
+        want = models.sigmoid((test[feats].to_numpy(float) - x.mean(0)) / deviation @ w[:-1] + w[-1])
+        keys = ["venue", "pair", "bar_start"]
+        assert np.allclose(part.sort_values(keys).proba, want, atol=1e-8)
+        seen += len(part)
+    assert seen and seen == len(got)
+    first = rows.bar_start.min().to_period("M")
+    assert seen == (rows.bar_start.dt.to_period("M") > first).sum()
