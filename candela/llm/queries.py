@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.byte_repeats import drop_repeated_bytes
+from candela.llm.byte_pairs import decoded, encoded
 from candela.llm.fingerprints import fingerprint, likeness
 from candela.llm.mixing import curriculum
 from candela.llm.near_duplicates import near_duplicates
 from candela.llm.near_vectors import near_vectors
 from candela.llm.packing import pack
 from candela.llm.passages import drop_repeated_passages
+from candela.llm.periodic_runs import collapse_runs
 from candela.llm.quality import quality_score, train
 from candela.llm.site_lines import drop_boilerplate
 from candela.llm.stored import stored
@@ -137,3 +139,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allows or blocks every page's URL, by rule or by what its host's path templates have shown."""
     return judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """How every document repeats itself: its number of runs, the run with most
+    periods (the first among equals), and digests of all runs and of the text without repeats."""
+    found = collapse_runs(documents)
+    run = "struct<start: bigint, length: bigint, period: bigint>"
+    longer = lambda best, r: best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"])
+    top = F.aggregate("runs", F.lit(None).cast(run), lambda best, r: F.when(longer(best, r), r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), top.alias("top"), lines.alias("lines"), "text").select(
+        "doc_id", "n_runs", "top.*", F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes every document by the vocabulary in the folder named by TOKENIZER_DIR and decodes the ids again."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = encoded(table(spark, folder, "documents"), ranks)
+    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
