@@ -7,15 +7,16 @@ each live pair's rank and position, so its root is that pair. A merge changes
 three leaves (the pair itself and its live neighbours), each in logarithmic time,
 and pieces of a million bytes take seconds, not hours.
 
-Most pieces recur, so a task remembers the ids of short stretches of text.
+Most pieces recur, so each Python worker remembers the ids of short stretches of text
+from task to task.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-import struct
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,8 +37,8 @@ INNER_SPACE = re.compile(r"\s (?:\s|$)")
 #: Where a token certainly begins: at a space that begins white space or ends it.
 BEFORE_SPACE = re.compile(r"(?<!\s)(?= )|(?= \S)")
 
-#: How many stretches of text a task remembers, and how long they may be; about 200 bytes each.
-REMEMBERED, SHORT = 1_000_000, 64
+#: How many stretches of text a worker remembers, twice over, and how long they may be; about 150 bytes each.
+REMEMBERED, SHORT = 250_000, 64
 
 NO_PAIR = 1 << 62
 
@@ -48,40 +49,39 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[piece]]
     n = len(piece)
     after, before = list(range(1, n + 2)), list(range(-1, n))
-
-    def pair(i: int) -> int:
-        # The token at ``i`` with the next one, ordered by rank, then position.
-        j = after[i]
-        rank = ranks.get(piece[i : after[j]]) if j < n else None
-        return NO_PAIR if rank is None else rank * n + i
-
+    # A live pair stands as rank * n + position, in the leaf of its first token.
+    known = ranks.get
+    level = [NO_PAIR if rank is None else rank * n + i for i, rank in enumerate([known(piece[i : i + 2]) for i in range(n - 1)])]
     size = 1 << (n - 1).bit_length()
-    tree = [NO_PAIR] * (2 * size)
-    tree[size : size + n] = map(pair, range(n))
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(i: int, value: int) -> None:
-        node = size + i
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            if other < value:
-                value = other
-            node >>= 1
-            if tree[node] == value:
-                break
-            tree[node] = value
-
+    level += [NO_PAIR] * (size - len(level))
+    levels = [level]
+    while len(level) > 1:
+        level = list(map(min, level[::2], level[1::2]))
+        levels.append(level)
+    tree = [NO_PAIR]
+    for level in reversed(levels):
+        tree += level
     while tree[1] != NO_PAIR:
         i = tree[1] % n
-        gone = after[i]
-        after[i] = after[gone]
-        before[after[i]] = i
-        put(gone, NO_PAIR)
-        put(i, pair(i))
-        if before[i] >= 0:
-            put(before[i], pair(before[i]))
+        gone, first = after[i], before[i]
+        end = after[i] = after[gone]
+        before[end] = i
+        rank = known(piece[i : after[end]]) if end < n else None
+        changed = [(gone, NO_PAIR), (i, NO_PAIR if rank is None else rank * n + i)]
+        if first >= 0:
+            rank = known(piece[first:end])
+            changed.append((first, NO_PAIR if rank is None else rank * n + first))
+        for node, value in changed:
+            node += size
+            tree[node] = value
+            while node > 1:
+                other = tree[node ^ 1]
+                if other < value:
+                    value = other
+                node >>= 1
+                if tree[node] == value:
+                    break
+                tree[node] = value
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
@@ -107,23 +107,28 @@ class _Standins(dict):
 
 
 class Encoder(dict):
-    """Ids of pieces and of whole stretches of text, worked out when first asked for.
+    """Ids of stretches of text as little-endian 32-bit numbers, worked out when first asked for.
 
-    Ids are little-endian 32-bit numbers. Pieces are bytes, stretches are strings."""
+    Once it is full, stretches that have not been asked for since it was last full are forgotten."""
 
     def __init__(self, path: str):
-        ranks = read_ranks(path)
-        super().__init__((token, struct.pack("<I", rank)) for token, rank in ranks.items())
-        self.ranks, self.standins, self.room = ranks, _Standins(), len(ranks) + REMEMBERED
-
-    def __missing__(self, part: str | bytes) -> bytes:
-        if isinstance(part, bytes):
-            ids = np.array(merged(part, self.ranks), "<u4").tobytes()
-        else:
-            plain = part if part.isascii() else part.translate(self.standins)
-            ids = b"".join([self[part[m.start() : m.end()].encode()] for m in SPLIT.finditer(plain)])
-        if len(part) <= SHORT and len(self) < self.room:
-            self[part] = ids
+        self.ranks, self.standins, self.older = read_ranks(path), _Standins(), {}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.older.get(text)
+        if ids is None:
+            plain = text if text.isascii() else text.translate(self.standins)
+            cuts = [m.end() for m in SPLIT.finditer(plain)]
+            if len(cuts) > 1:
+                ids = b"".join([self[text[a:b]] for a, b in zip([0, *cuts], cuts)])
+            else:
+                ids = np.array(merged(text.encode(), self.ranks) if text else [], "<u4").tobytes()
+        if len(text) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.older.clear()
+                self.older.update(self)
+                self.clear()
+            self[text] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -141,6 +146,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@lru_cache(1)
+def _kept_encoder(path: str) -> Encoder:
+    """The worker's encoder, which its next task finds again."""
+    return Encoder(path)
+
+
 def encoded(documents: DataFrame, ranks: str) -> DataFrame:
     """doc_id and ``ids``, the token ids of each whole text as little-endian 32-bit numbers.
 
@@ -150,7 +161,7 @@ def encoded(documents: DataFrame, ranks: str) -> DataFrame:
     """
 
     def task(batches):
-        encoder = Encoder(ranks)
+        encoder = _kept_encoder(ranks)
         for batch in batches:
             ids = pa.array([encoder.encode(text.as_py() or "") for text in batch["text"]], pa.large_binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids.cast(pa.binary())], ["doc_id", "ids"])
