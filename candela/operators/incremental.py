@@ -1,16 +1,17 @@
-"""Stored current-version and bar tables kept up to date by change sets.
-
-The candle store holds one row per key with its current version, the
-number of deliveries seen and the validity reason (NULL when valid); the
-curated table is its valid rows, the quarantine its invalid ones. The bar
-store holds one row per touched (venue, pair, bucket), with ``complete``
-false when the bucket has no bar. Both are partitioned by the day of their
-time column and updated with :func:`candela.sources.store.upsert`.
+"""Stored candle and bar tables kept up to date by change sets.
+
+A candle set holds, for each key that a batch brings, the batch's current
+version and its number of deliveries. The curation rule that picks a current
+version among deliveries also picks it among versions, so reading the table
+applies it once more. A bar set holds every bucket that a batch touched, with
+``complete`` false where the bucket has no bar; a later set replaces it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,63 +23,57 @@ SERIES_KEY = ["venue", "pair"]
 CANDLE_KEY = ["venue", "pair", "open_time"]
 BAR_KEY = ["venue", "pair", "bar_start"]
 
-CANDLE_STORE_SCHEMA = T.StructType([
+VERSION_SCHEMA = T.StructType([
     T.StructField("venue", T.StringType()), T.StructField("pair", T.StringType()),
     T.StructField("open_time", T.TimestampNTZType()),
     *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "volume")],
     T.StructField("trades", T.LongType()), T.StructField("ingested_at", T.TimestampNTZType()),
-    T.StructField("versions", T.LongType()), T.StructField("reason", T.StringType()),
-    T.StructField("batch", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("versions", T.LongType()),
 ])
-BAR_STORE_SCHEMA = T.StructType([
+BAR_SCHEMA = T.StructType([
     T.StructField("venue", T.StringType()), T.StructField("pair", T.StringType()),
     T.StructField("bar_start", T.TimestampNTZType()),
     *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "volume")],
     T.StructField("hours", T.LongType()), T.StructField("complete", T.BooleanType()),
-    T.StructField("day", T.DateType()),
 ])
 
 
-def version_rows(candles: DataFrame, batch: str = "") -> DataFrame:
-    """Current version, deliveries and validity per key of a set of rows,
-    marked with the name of the batch that brings them."""
-    cur = curation.classify(curation.current_versions(candles))
-    return cur.withColumns({"batch": F.lit(batch), "day": F.to_date("open_time")}).select(
-        *[f.name for f in CANDLE_STORE_SCHEMA.fields])
-
-
-def merge_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per key of ``batch``: the later of the stored and the batch version
-    (ties by the tie-break fields), with deliveries summed.
-
-    A stored row that this very batch has written already, in a run that was
-    stopped before it could record the batch, stays as it is."""
-    order = lambda p: F.struct(*[F.col(f"{p}.{c}") for c in ("ingested_at", *curation.TIE_BREAK)])
-    b = batch.alias("b")
-    s = stored.alias("s")
-    joined = b.join(s, CANDLE_KEY, "left")
-    take_batch = F.col("s.ingested_at").isNull() | (order("b") > order("s"))
-    values = ["open", "high", "low", "close", "volume", "trades", "ingested_at"]
-    cols = [F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in values]
-    seen = F.when(F.col("s.batch") == F.col("b.batch"), 0).otherwise(F.col("b.versions"))
-    merged = joined.select(
-        *CANDLE_KEY, *cols,
-        (seen + F.coalesce(F.col("s.versions"), F.lit(0))).alias("versions"), F.col("b.batch").alias("batch"),
-    )
-    return curation.classify(merged).withColumn("day", F.to_date("open_time")).select(
-        *[f.name for f in CANDLE_STORE_SCHEMA.fields])
+def add_versions(versions: DataFrame, path: str, name: str) -> bool:
+    """Adds the current versions that a batch brings; False if the batch is there already."""
+    columns = [f.name for f in VERSION_SCHEMA.fields]
+    return store.add(versions.select(*columns), path, name, sort_by=["open_time", *SERIES_KEY])
+
+
+def stored_versions(spark: SparkSession, path: str) -> DataFrame:
+    return store.read(spark, path, VERSION_SCHEMA)
+
+
+def merged_versions(versions: DataFrame, deliveries: Callable[[str], Column] = F.sum) -> DataFrame:
+    """Each key's current version over all batches, with the reason if it is invalid.
+
+    ``deliveries`` combines the batches' counts: a sum where each batch counts
+    its own deliveries, a maximum where it counts all so far.
+    """
+    ordered = F.struct("ingested_at", *curation.TIE_BREAK)
+    found = versions.groupBy(*CANDLE_KEY).agg(F.max(ordered).alias("v"), deliveries("versions").alias("versions"))
+    return curation.classify(found.select(*CANDLE_KEY, "v.*", "versions"))
+
 
+def curated_view(merged: DataFrame) -> DataFrame:
+    return merged.filter(F.col("reason").isNull()).select(*curation.CURATED_COLUMNS)
 
-def curated_view(candle_store: DataFrame) -> DataFrame:
-    return candle_store.filter(F.col("reason").isNull()).select(*curation.CURATED_COLUMNS)
 
+def quarantine_view(merged: DataFrame) -> DataFrame:
+    return merged.filter(F.col("reason").isNotNull()).select(*curation.QUARANTINE_COLUMNS)
 
-def quarantine_view(candle_store: DataFrame) -> DataFrame:
-    return candle_store.filter(F.col("reason").isNotNull()).select(*curation.QUARANTINE_COLUMNS)
 
+def add_bars(bars: DataFrame, path: str, name: str) -> bool:
+    return store.add(bars.select(*[f.name for f in BAR_SCHEMA.fields]), path, name, sort_by=BAR_KEY)
 
-def bar_view(bar_store: DataFrame) -> DataFrame:
-    return bar_store.filter(F.col("complete")).select(*BAR_COLUMNS)
+
+def stored_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The newest bar of every bucket that has one."""
+    return store.newest(store.read(spark, path, BAR_SCHEMA), BAR_KEY).filter("complete").select(*BAR_COLUMNS)
 
 
 def touched_buckets(rows: DataFrame, width: str = "4 hours") -> DataFrame:
@@ -89,18 +84,6 @@ def touched_buckets(rows: DataFrame, width: str = "4 hours") -> DataFrame:
     ).distinct()
 
 
-def touched_days(buckets: DataFrame) -> list:
-    """Days of the given buckets (a bucket lies inside one day, since bucket
-    widths divide a day); one value per day, a short list per change set."""
-    return [r[0] for r in buckets.select(F.to_date("bar_start")).distinct().collect()]
-
-
-def curated_on_days(candle_store: DataFrame, days: list) -> DataFrame:
-    """Curated rows of the candle store's ``days`` partitions only, so a
-    rebuild reads the partitions its buckets lie in, not the whole store."""
-    return curated_view(candle_store.filter(F.col("day").isin(days)))
-
-
 def rebuilt_bars(curated: DataFrame, buckets: DataFrame, width: str = "4 hours") -> DataFrame:
     """Bars of the given buckets from curated candles; a bucket without a
     complete bar gets a row with ``complete`` false."""
@@ -110,16 +93,5 @@ def rebuilt_bars(curated: DataFrame, buckets: DataFrame, width: str = "4 hours")
     return (
         buckets.join(bars, BAR_KEY, "left")
         .withColumn("complete", F.coalesce("complete", F.lit(False)))
-        .withColumn("day", F.to_date("bar_start"))
-        .select(*[f.name for f in BAR_STORE_SCHEMA.fields])
+        .select(*[f.name for f in BAR_SCHEMA.fields])
     )
-
-
-def upsert_versions(batch_versions: DataFrame, candle_store_path: str) -> int:
-    return store.upsert(batch_versions, candle_store_path, CANDLE_KEY, "day", CANDLE_STORE_SCHEMA,
-                        spread_by=SERIES_KEY)
-
-
-def upsert_bars(bars: DataFrame, bar_store_path: str) -> int:
-    return store.upsert(bars, bar_store_path, BAR_KEY, "day", BAR_STORE_SCHEMA,
-                        spread_by=SERIES_KEY)

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import curation, incremental
-from candela.sources import store
 from candela.sources.market import read_candles, table_path
 from candela.session import job_dir
-from candela.sources.files import write_table
+from candela.sources.files import finished, write_table
 
 CUTOFF_LAG = "INTERVAL 7 DAYS"
 
@@ -20,22 +19,15 @@ def cutoff(candles: DataFrame):
     return candles.agg(F.max("ingested_at") - F.expr(CUTOFF_LAG)).first()[0]
 
 
-def merge_batch(spark: SparkSession, batch_rows: DataFrame, store_dir: str, batch_name: str) -> bool:
-    """Merges one batch of deliveries into the stored candle table; a batch
-    already recorded as applied is skipped. Returns whether it was applied."""
-    log = f"{store_dir}/applied"
-    if store.applied(spark, log, batch_name):
-        return False
-    path = f"{store_dir}/versions"
-    batch = incremental.version_rows(batch_rows, batch_name).persist()
-    try:
-        days = [r[0] for r in batch.select("day").distinct().collect()]
-        stored = store.read(spark, path, incremental.CANDLE_STORE_SCHEMA).filter(F.col("day").isin(days))
-        incremental.upsert_versions(incremental.merge_versions(stored, batch), path)
-    finally:
-        batch.unpersist()
-    store.mark_applied(spark, log, batch_name)
-    return True
+def merge_batch(batch_rows: DataFrame, store_dir: str, batch_name: str) -> bool:
+    """Adds one batch of deliveries to the stored candle table; a batch that is
+    there already changes nothing. Returns whether it was added."""
+    return incremental.add_versions(curation.current_versions(batch_rows), f"{store_dir}/versions", batch_name)
+
+
+def merged_candles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The curated candle table over all batches added so far."""
+    return incremental.curated_view(incremental.merged_versions(incremental.stored_versions(spark, f"{store_dir}/versions")))
 
 
 def candle_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,20 +36,16 @@ def candle_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     candles = read_candles(spark, table_path(folder, "candles"))
     cut = cutoff(candles)
     store_dir = job_dir(spark, "candle_upsert_merge")
-    before = candles.filter(F.col("ingested_at") < F.lit(cut))
-    incremental.upsert_versions(incremental.version_rows(before), f"{store_dir}/versions")
-    batch = candles.filter(F.col("ingested_at") >= F.lit(cut))
-    merge_batch(spark, batch, store_dir, f"from-{cut:%Y%m%dT%H%M%S}")
-    return incremental.curated_view(
-        store.read(spark, f"{store_dir}/versions", incremental.CANDLE_STORE_SCHEMA))
+    merge_batch(candles.filter(F.col("ingested_at") < F.lit(cut)), store_dir, "first")
+    merge_batch(candles.filter(F.col("ingested_at") >= F.lit(cut)), store_dir, f"from-{cut:%Y%m%dT%H%M%S}")
+    return merged_candles(spark, store_dir)
 
 
-def build_bars(spark: SparkSession, rows: DataFrame, store_dir: str) -> None:
+def build_bars(rows: DataFrame, store_dir: str) -> None:
     """Initial bar table from a set of deliveries."""
     from candela.operators.bars import four_hour_bars
-    bars = four_hour_bars(curation.curated_candles(rows)).withColumn("complete", F.lit(True)) \
-        .withColumn("day", F.to_date("bar_start"))
-    incremental.upsert_bars(bars, f"{store_dir}/bars")
+    bars = four_hour_bars(curation.curated_candles(rows)).withColumn("complete", F.lit(True))
+    incremental.add_bars(bars, f"{store_dir}/bars", "first")
 
 
 def _rows_of_buckets(candles: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -73,39 +61,32 @@ def _rows_of_buckets(candles: DataFrame, buckets: DataFrame) -> DataFrame:
 
 def refresh_bars(spark: SparkSession, candles: DataFrame, store_dir: str, since,
                  max_chunks: int | None = None) -> int:
-    """Applies deliveries from ``since`` on, one ingestion day at a time. A
-    chunk rebuilds the buckets its rows touch from every delivery so far,
-    upserts them and is then recorded with its latest ingested_at. Recorded
-    chunks are skipped, so a stopped refresh resumes where it ended; a day that
-    has received deliveries since is applied again. Returns chunks applied now.
-
-    The raw feed is scanned once per run, not once per chunk: every delivery
-    of every bucket that a pending chunk touches is extracted in one pass and
-    stored, and each chunk then reads only that stored extract (a chunk needs
-    exactly the rows of its buckets delivered before its end)."""
+    """Applies deliveries from ``since`` on, one ingestion day at a time, and
+    returns the number of days applied now.
+
+    A day's buckets are rebuilt from every delivery there is, also those of later
+    days. A day that has been applied is skipped, so a stopped refresh resumes
+    where it ended; one that has received deliveries since is applied again.
+
+    The raw feed is scanned once per run, not once per day: every delivery
+    of every bucket that a pending day touches is extracted in one pass and
+    stored, and each day then reads only that extract."""
     new = candles.filter(F.col("ingested_at") >= F.lit(since))
     # One row per ingestion day: a short list.
-    latest = dict(new.groupBy(F.to_date("ingested_at")).agg(F.max("ingested_at")).collect())
-    log = f"{store_dir}/applied"
-    names = {day: f"until-{last:%Y%m%dT%H%M%S%f}" for day, last in latest.items()}
-    pending = [day for day in sorted(names) if not store.applied(spark, log, names[day])]
-    if max_chunks is not None:
-        pending = pending[:max_chunks]
+    days = new.groupBy(F.to_date("ingested_at").alias("day")).agg(F.count("*").alias("rows")).orderBy("day").collect()
+    path = f"{store_dir}/bars"
+    pending = [(r.day, f"{r.day}-{r.rows}") for r in days if not finished(spark, f"{path}/{r.day}-{r.rows}")][:max_chunks]
     if not pending:
         return 0
-    touched = incremental.touched_buckets(
-        new.filter(F.to_date("ingested_at").isin(pending)))
+    of_day = lambda rows, some: rows.filter(F.to_date("ingested_at").isin(some))
+    touched = incremental.touched_buckets(of_day(new, [day for day, _ in pending]))
     extract = write_table(_rows_of_buckets(candles, touched),
                           f"{job_dir(spark, 'bar_refresh_rows')}/rows",
                           cluster_by=["venue", "pair"], sort_by=["venue", "pair", "open_time"])
-    for day in pending:
-        end = F.date_add(F.lit(day), 1).cast("timestamp_ntz")
-        chunk = extract.filter(F.to_date("ingested_at") == F.lit(day))
-        buckets = incremental.touched_buckets(chunk)
-        rows = _rows_of_buckets(extract.filter(F.col("ingested_at") < end), buckets)
-        curated = curation.curated_candles(rows)
-        incremental.upsert_bars(incremental.rebuilt_bars(curated, buckets), f"{store_dir}/bars")
-        store.mark_applied(spark, log, names[day])
+    for day, name in pending:
+        buckets = incremental.touched_buckets(of_day(extract, [day]))
+        curated = curation.curated_candles(_rows_of_buckets(extract, buckets))
+        incremental.add_bars(incremental.rebuilt_bars(curated, buckets), path, name)
     return len(pending)
 
 
@@ -115,6 +96,6 @@ def resumable_bar_refresh(spark: SparkSession, folder: str) -> DataFrame:
     candles = read_candles(spark, table_path(folder, "candles"))
     cut = cutoff(candles)
     store_dir = job_dir(spark, "resumable_bar_refresh")
-    build_bars(spark, candles.filter(F.col("ingested_at") < F.lit(cut)), store_dir)
+    build_bars(candles.filter(F.col("ingested_at") < F.lit(cut)), store_dir)
     refresh_bars(spark, candles, store_dir, cut)
-    return incremental.bar_view(store.read(spark, f"{store_dir}/bars", incremental.BAR_STORE_SCHEMA))
+    return incremental.stored_bars(spark, f"{store_dir}/bars")

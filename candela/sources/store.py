@@ -1,13 +1,10 @@
-"""Partitioned Parquet tables updated in place, one partition at a time.
+"""Tables that grow by change sets.
 
-An upsert rewrites only the partitions that hold a changed key: it reads
-those partitions (partition pruning), replaces the changed keys' rows,
-stores the merged rows as a checkpoint (the write must not read the files
-it replaces; the first write of a table reads none and skips this) and
-overwrites just those partitions. Rows are never deleted;
-tables keep a status column instead, so a partition never has to vanish.
-Updates carry absolute values, so applying the same update twice gives the
-same table.
+Each batch of changes is written once, to files of its own, and changes no
+file that is there already. A batch counts once its write is complete: what a
+stopped run left behind is never read, and a batch that is applied again finds
+itself done. Rows carry the number of their change set in ``change``, so that a
+reader can tell a key's newest row.
 """
 
 from __future__ import annotations
@@ -18,59 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.session import shared_dir
+from candela.sources.files import finished, write_part
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def add(changes: DataFrame, path: str, name: str, sort_by: Sequence[str] = ()) -> bool:
+    """Writes change set ``name`` of the table at ``path``; False if it is complete already."""
+    spark = changes.sparkSession
+    if finished(spark, f"{path}/{name}"):
+        return False
+    number = F.lit(len(finished(spark, f"{path}/*"))).cast("long")
+    write_part(changes.withColumn("change", number), f"{path}/{name}", sort_by=sort_by)
+    return True
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table, or an empty one with ``schema`` before its first write."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    """The rows of all complete change sets, with ``change``."""
+    whole = T.StructType([*schema.fields, T.StructField("change", T.LongType())])
+    parts = finished(spark, f"{path}/*")
+    return spark.read.schema(whole).parquet(*parts) if parts else spark.createDataFrame([], whole)
 
 
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str,
-           schema: T.StructType, spread_by: Sequence[str] = ()) -> int:
-    """Replace the rows of ``keys`` present in ``updates`` (which must carry
-    ``partition_col`` and the columns of ``schema``); returns the number of
-    partitions rewritten.
-
-    The rewrite is range-partitioned on ``partition_col`` then ``spread_by``:
-    each task writes a contiguous run of table partitions (files stay about
-    tasks + partitions in number), and one large table partition (a busy
-    day) is split over several tasks instead of landing in one."""
-    spark = updates.sparkSession
-    shared_dir(spark)
-    cols = [f.name for f in schema.fields]
-    updates = updates.select(*cols)
-    # Partition values touched by this update: one per partition, so the
-    # list is bounded by the table's partition count.
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return 0
-    merged = updates
-    if exists(spark, path):
-        current = read(spark, path, schema).filter(F.col(partition_col).isin(touched))
-        kept = current.join(updates.select(*keys), list(keys), "left_anti")
-        # The write replaces files this plan reads: store the merged rows first.
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-    (merged.repartitionByRange(partition_col, *spread_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    return len(touched)
-
-
-def mark_applied(spark: SparkSession, log_dir: str, name: str) -> None:
-    """Record that change set ``name`` was applied (after its upsert)."""
-    spark.createDataFrame([(name,)], "applied string").coalesce(1).write.mode("overwrite") \
-         .parquet(f"{log_dir}/{name}")
-
-
-def applied(spark: SparkSession, log_dir: str, name: str) -> bool:
-    return exists(spark, f"{log_dir}/{name}/_SUCCESS")
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from its last change set."""
+    others = [F.col(c) for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "change").alias("row")).select(*keys, "row.*")

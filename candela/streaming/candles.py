@@ -2,12 +2,12 @@
 
 The current version of every key lives in the stream's state store (a
 streaming aggregation with no watermark, so no key expires: restatements
-may arrive weeks late). Each micro-batch's changed keys are upserted into
-the stored candle table, and for the bar stream the buckets they touch are
-rebuilt and upserted into the stored bar table. Progress and state are
-checkpointed, and every sink write replaces rows by key with absolute
-values, so a replayed micro-batch changes nothing and a restart resumes
-where the last committed batch ended.
+may arrive weeks late). Each micro-batch adds its changed keys to the stored candle
+table as a change set, and for the bar stream the buckets they touch are
+rebuilt and added to the stored bar table. Progress and state are
+checkpointed, and a change set is named after its micro-batch, so a replayed
+micro-batch changes nothing and a restart resumes where the last committed
+batch ended.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import curation, incremental
 from candela.sources import store
+from candela.sources.files import finished
 from candela.sources.market import CANDLE_SCHEMA
 
 
@@ -37,22 +38,13 @@ def _versions_stream(rows: DataFrame) -> DataFrame:
     )
 
 
-def _store_rows(changed: DataFrame) -> DataFrame:
-    return curation.classify(changed).withColumns({"batch": F.lit(""), "day": F.to_date("open_time")}).select(
-        *[f.name for f in incremental.CANDLE_STORE_SCHEMA.fields])
-
-
 def run_latest_candles(spark: SparkSession, source_dir: str, table_dir: str,
                        checkpoint_dir: str, files_per_batch: int = 1):
     """Processes every file now in ``source_dir`` and stops; call again after
     new files land (or after a stop) to continue from the checkpoint."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = _store_rows(batch).persist()
-        try:
-            incremental.upsert_versions(rows, f"{table_dir}/versions")
-        finally:
-            rows.unpersist()
+        incremental.add_versions(batch, f"{table_dir}/versions", f"batch-{batch_id}")
 
     query = (_versions_stream(_source(spark, source_dir, files_per_batch))
              .writeStream.outputMode("update").foreachBatch(sink)
@@ -62,9 +54,13 @@ def run_latest_candles(spark: SparkSession, source_dir: str, table_dir: str,
     return query
 
 
+def _curated(versions: DataFrame) -> DataFrame:
+    # The stream's state counts all deliveries of a key so far.
+    return incremental.curated_view(incremental.merged_versions(versions, F.max))
+
+
 def curated_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return incremental.curated_view(
-        store.read(spark, f"{table_dir}/versions", incremental.CANDLE_STORE_SCHEMA))
+    return _curated(incremental.stored_versions(spark, f"{table_dir}/versions"))
 
 
 LATE_AFTER = "INTERVAL 25 HOURS"
@@ -80,21 +76,21 @@ def run_bar_stream(spark: SparkSession, source_dir: str, table_dir: str,
     bars_path = f"{table_dir}/bars"
 
     def late_sink(batch: DataFrame, batch_id: int) -> None:
-        # One folder per batch id, overwritten on replay.
-        batch.write.mode("overwrite").parquet(f"{table_dir}/late/batch={batch_id}")
+        store.add(batch, f"{table_dir}/late", f"batch-{batch_id}")
 
     def bar_sink(batch: DataFrame, batch_id: int) -> None:
-        changed = _store_rows(batch).persist()
-        try:
-            incremental.upsert_versions(changed, versions_path)
-            buckets = incremental.touched_buckets(changed, width).persist()
-            curated = incremental.curated_on_days(
-                store.read(spark, versions_path, incremental.CANDLE_STORE_SCHEMA),
-                incremental.touched_days(buckets))
-            incremental.upsert_bars(incremental.rebuilt_bars(curated, buckets, width), bars_path)
-            buckets.unpersist()
-        finally:
-            changed.unpersist()
+        name = f"batch-{batch_id}"
+        incremental.add_versions(batch, versions_path, name)
+        versions = incremental.stored_versions(spark, versions_path)
+        changed = spark.read.schema(versions.schema).parquet(*finished(spark, f"{versions_path}/{name}"))
+        buckets = incremental.touched_buckets(changed, width)
+        first, last = changed.agg(F.min("open_time"), F.max("open_time")).first()
+        if first is None:
+            return
+        # Files are sorted by open_time, so this reads the batch's span of time only.
+        span = F.expr(f"INTERVAL {width}")
+        near = versions.filter(F.col("open_time").between(F.lit(first) - span, F.lit(last) + span))
+        incremental.add_bars(incremental.rebuilt_bars(_curated(near), buckets, width), bars_path, name)
 
     late_q = (rows.filter(late).writeStream.foreachBatch(late_sink)
               .option("checkpointLocation", f"{checkpoint_dir}/late")
@@ -108,8 +104,8 @@ def run_bar_stream(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def bar_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return incremental.bar_view(store.read(spark, f"{table_dir}/bars", incremental.BAR_STORE_SCHEMA))
+    return incremental.stored_bars(spark, f"{table_dir}/bars")
 
 
 def late_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    return store.read(spark, f"{table_dir}/late", CANDLE_SCHEMA)
+    return store.read(spark, f"{table_dir}/late", CANDLE_SCHEMA).drop("change")
