@@ -16,6 +16,12 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def finite(c: Column | str) -> Column:
+    """The value, or NULL where it is NaN or infinite."""
+    x = col(c)
+    return F.when(F.abs(x) < float("inf"), x)
+
+
 def log_ratio(num: Column | str, den: Column | str) -> Column:
     """ln(num / den); NULL unless the ratio is positive and finite."""
     ratio = F.try_divide(col(num), col(den))
@@ -23,8 +29,8 @@ def log_ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def pct_change(now: Column | str, before: Column | str) -> Column:
-    """100 * (now - before) / before; NULL when ``before`` is 0 or NULL."""
-    return F.try_divide((col(now) - col(before)) * 100.0, col(before))
+    """100 * (now - before) / before; NULL when ``before`` is 0 or NULL, or the result too large."""
+    return finite(F.try_divide((col(now) - col(before)) * 100.0, col(before)))
 
 
 def signed_log1p(c: Column | str) -> Column:

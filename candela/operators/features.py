@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.config import FEATURE_COLUMNS, FOUR_HOUR, FeatureWindows
+from candela.functions.scalar import finite
 from candela.operators import indicators as ind
 from candela.operators.windows import exp_smooth, running, series_window
 
@@ -105,7 +106,8 @@ def with_features(bars: DataFrame, keys: Sequence[str], order: str,
     out = ind.with_volume_features(
         out, keys, order, windows.volume_mean, windows.volume_change, windows.volume_eps,
         f"net_volume_{names.volume_mean}", _names("vol_change_", names.volume_change))
-    return out
+    # Extreme prices can overflow any of the ratios and sums above.
+    return out.withColumns({c: finite(c) for c in FEATURE_COLUMNS})
 
 
 def feature_matrix(bars: DataFrame, keys: Sequence[str], order: str,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIELDS = ("open", "high", "low", "close", "volume")
@@ -135,10 +135,15 @@ def null_profile(wide: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(wide: DataFrame) -> Column:
+    """A short text that is equal for equal rows; -0.0 equals 0.0."""
+    cells = [F.col(f"`{name}`") + 0.0 if kind == "double" else F.col(f"`{name}`") for name, kind in wide.dtypes]
+    return F.md5(F.to_json(F.struct(*[c.alias(name) for c, name in zip(cells, wide.columns)])))
+
+
 def duplicate_hours(wide: DataFrame) -> DataFrame:
     """open_dt values stored more than once, with distinct versions."""
-    versions = wide.groupBy(*[F.col(f"`{c}`") for c in wide.columns]).agg(
-        F.count(F.lit(1)).alias("_c"))
+    versions = wide.groupBy(TIME_COLUMN, row_digest(wide).alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
     per_hour = versions.groupBy(TIME_COLUMN).agg(
         F.sum("_c").cast("bigint").alias("copies"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_versions"),
@@ -157,20 +162,20 @@ def split_rows(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, quarantined rows with a reason).
 
     Exact repeats count once; an hour whose copies differ in any cell, and
-    rows whose hour does not parse, go to quarantine.
+    rows whose hour does not parse, go to quarantine. Whole rows are shuffled
+    once, by hour, with repeats already merged; only quarantined ones are read again.
     """
     cols = [F.col(f"`{c}`") for c in wide.columns]
-    distinct_rows = wide.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = distinct_rows.withColumn("datetime", parsed_hour())
+    tagged = wide.withColumns({"datetime": parsed_hour(), "_row": row_digest(wide)})
     # Unparseable texts never meet: very many rows can share one, such as an empty text.
-    parsed = tagged.filter(F.col("datetime").isNotNull())
-    conflicts = parsed.groupBy("datetime").agg(F.count(F.lit(1)).alias("_versions")).filter("_versions > 1").select("datetime")
-    good = parsed.join(conflicts, "datetime", "left_anti")
+    hours = tagged.filter(F.col("datetime").isNotNull()).groupBy("datetime").agg(
+        F.any_value(F.struct(*cols)).alias("_cells"), F.min("_row").alias("_low"), F.max("_row").alias("_high"))
+    good = hours.filter(F.col("_low") == F.col("_high")).select("_cells.*", "datetime")
+    conflicts = hours.filter(F.col("_low") < F.col("_high")).select("datetime")
     bad = tagged.filter(F.col("datetime").isNull()).withColumn("reason", F.lit("unparseable_hour")).unionByName(
-        parsed.join(conflicts, "datetime", "left_semi").withColumn("reason", F.lit("conflicting_copies")))
-    order = [*wide.columns, "datetime"]
-    return good.select(*[F.col(f"`{c}`") for c in order]), bad.select(
-        *[F.col(f"`{c}`") for c in order], "reason", F.col("_copies").alias("copies"))
+        tagged.join(conflicts, "datetime", "left_semi").withColumn("reason", F.lit("conflicting_copies")))
+    distinct = bad.groupBy("_row").agg(F.any_value(F.struct(*cols, "datetime", "reason")).alias("_cells"), F.count(F.lit(1)).alias("copies"))
+    return good, distinct.select("_cells.*", "copies")
 
 
 def to_long(rows: DataFrame, pairs: dict[str, dict[str, str]]) -> DataFrame:

@@ -63,8 +63,9 @@ def exp_smooth(
     restarted at zero. The true value adds the carry of earlier segments,
     ``e[i] = local[i] + q^(j+1) E``, where E, the value at the end of the
     previous segment, folds the segment-end locals: ``E = E' q^S + local_end``.
-    Each row folds only the few segment ends before it, so the cost is
-    linear in the series length, and nothing is truncated.
+    Only the last row of each segment folds the ends so far; the rows after it
+    look its value up. So the cost is linear in the series length up to millions
+    of rows (one row in hundreds folds one value in hundreds), and nothing is truncated.
     ``segment_rows`` can shorten segments (tests use it to force carries).
     """
     if not specs:
@@ -98,20 +99,25 @@ def exp_smooth(
         locals_[f"_local_{name}"] = F.pow(F.lit(q), j) * F.sum(weighted).over(in_segment)
     out = out.withColumns(locals_) if locals_ else out
 
+    # Segment ends are a window partition of their own, so no other row pays for them.
+    ends = Window.partitionBy(*keys, "_end").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    out = out.withColumn("_end", j == seg_len - 1)
+    carries: dict[str, Column] = {}
+    for name, (_, a) in specs.items():
+        if a < 1.0:
+            q_seg = F.lit((1.0 - a) ** seg_len)
+            so_far = F.collect_list(F.when(F.col("_end"), F.col(f"_local_{name}"))).over(ends)
+            carries[f"_carry_{name}"] = F.when(F.col("_end"), F.aggregate(so_far, F.lit(0.0), lambda acc, v: acc * q_seg + v))
+    out = out.withColumns(carries) if carries else out
+
     finals: dict[str, Column] = {}
     for name, (src, a) in specs.items():
         x = F.col(src)
         if a >= 1.0:
             finals[name] = F.when(idx.isNotNull(), x)
             continue
-        q = 1.0 - a
-        local = F.col(f"_local_{name}")
-        ends = F.collect_list(F.when(j == seg_len - 1, local)).over(before)
-        q_seg = q**seg_len
-        carry = F.aggregate(ends, F.lit(0.0), lambda acc, v: acc * F.lit(q_seg) + v)
-        value = local + F.when(
-            F.col("_seg") > 0, F.pow(F.lit(q), j + 1) * carry
-        ).otherwise(F.lit(0.0))
+        carry = F.coalesce(F.last(f"_carry_{name}", ignorenulls=True).over(before), F.lit(0.0))
+        value = F.col(f"_local_{name}") + F.when(F.col("_seg") > 0, F.pow(F.lit(1.0 - a), j + 1) * carry).otherwise(F.lit(0.0))
         finals[name] = F.when(idx.isNotNull(), value)
     out = out.withColumns(finals)
-    return out.drop("_seg", "_j", *locals_.keys())
+    return out.drop("_seg", "_j", "_end", *locals_.keys(), *carries.keys())

@@ -61,13 +61,14 @@ def wide_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(long, f"{out}/long", cluster_by=["symbol"], sort_by=["symbol", "datetime"])
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str, out: str) -> tuple[DataFrame, DataFrame]:
     """A wide export stored as headed CSV in the charting tool's layout
-    (``OpenDt``, ``BTCUSDT-open``, ...), with columns in the canonical layout.
+    (``OpenDt``, ``BTCUSDT-open``, ...), with columns in the canonical layout,
+    and its broken rows with their text in ``record``. Both are stored at ``out``.
 
     Only the header row reaches the driver: it is checked and turned into an
     explicit schema (hour text, then doubles), so no type inference pass runs
-    over the data and a malformed row fails the read.
+    over the data.
     """
     header = spark.read.option("header", True).csv(path).columns
     names = wide.canonical_csv_names(header)
@@ -75,15 +76,19 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
         [T.StructField(header[0], T.StringType())]
         + [T.StructField(c, T.DoubleType()) for c in header[1:]]
     )
-    raw = read_csv(spark, path, schema)
-    return raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in zip(header, names)])
+    renamed = dict(zip(header, names))
+    rows, broken = read_csv(spark, path, schema, out)
+    return rows.withColumnsRenamed(renamed), broken.withColumnsRenamed(renamed)
 
 
 def wide_csv_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Ingest job of a CSV wide export: the same header check, quarantine,
-    reshape and write as the Parquet export, from a CSV file or folder."""
-    long, bad = long_candles(read_wide_csv(spark, path))
+    reshape and write as the Parquet export, from a CSV file or folder. Rows that
+    can't be read are quarantined with their text."""
     out = job_dir(spark, "wide_csv_ingest")
+    rows, broken = read_wide_csv(spark, path, f"{out}/parsed")
+    long, bad = long_candles(rows)
+    write_table(broken, f"{out}/broken_rows")
     write_table(bad, f"{out}/quarantine")
     return write_table(long, f"{out}/long", cluster_by=["symbol"], sort_by=["symbol", "datetime"])
 

@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A headed CSV read with an explicit schema; malformed rows fail the read."""
-    return spark.read.csv(path, header=True, schema=schema, mode="FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, out: str) -> tuple[DataFrame, DataFrame]:
+    """A headed CSV read with an explicit schema: (its rows, its broken rows).
+
+    A row is broken if it has too many or too few cells or one of another type;
+    ``record`` holds its text. The text is parsed once, into a table at ``out``
+    that both results read: Spark checks only the cells that a scan asks for, so
+    which rows are broken would otherwise depend on the columns used later.
+    """
+    whole = T.StructType([*schema.fields, T.StructField("record", T.StringType())])
+    parsed = spark.read.csv(path, header=True, schema=whole, mode="PERMISSIVE", columnNameOfCorruptRecord="record")
+    rows = write_table(parsed, out)
+    return rows.filter("record IS NULL").drop("record"), rows.filter("record IS NOT NULL")
 
 
 def write_table(

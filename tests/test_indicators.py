@@ -145,3 +145,14 @@ def test_hourly_preset_names_follow_four_hour_names(spark):
     assert out.columns == ["s", "t", *FEATURE_COLUMNS]
     rows = out.orderBy("t").collect()
     assert rows[3].roc_1 is None and rows[4].roc_1 is not None
+
+
+def test_features_of_extreme_prices_are_finite_or_missing(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    closes = [(1e-300, 1e10, 5e-324, 1e300, 1.7e308)[i % 5] for i in range(200)]
+    bars = spark.createDataFrame(
+        [("v", "P", t0 + dt.timedelta(hours=4 * i), c, c, c, c, c) for i, c in enumerate(closes)],
+        "venue string, pair string, bar_start timestamp_ntz, open double, high double, low double, close double, volume double")
+    rows = feature_matrix(bars, ["venue", "pair"], "bar_start").collect()
+    assert len(rows) == 200 and any(r.roc_1 is not None for r in rows) and any(r.roc_1 is None for r in rows[1:])
+    assert all(r[c] is None or math.isfinite(r[c]) for r in rows for c in FEATURE_COLUMNS)

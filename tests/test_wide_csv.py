@@ -36,10 +36,14 @@ def test_csv_ingest_reshapes_and_quarantines(spark, tmp_path):
         "2024-01-01 01:00:00,1.5,2.5,1,2,,20.5,22,20,21,4",
         "2024-01-01 02:00:00,2,3,1.5,2.5,12,21,23,20,22,5",
         "2024-01-01 02:00:00,2,3,1.5,2.6,12,21,23,20,22,5",
+        "2024-01-01 03:00:00,2,3,1.5,n/a,12,21,23,20,22,5",     # broken on purpose: text in a price cell
+        "2024-01-01 04:00:00,2,3",                              # and a row cut short
     ]
     path = tmp_path / "export.csv"
     path.write_text(",".join(header) + "\n" + "\n".join(rows) + "\n")
-    long, bad = wq.long_candles(wq.read_wide_csv(spark, str(path)))
+    read, broken = wq.read_wide_csv(spark, str(path), str(tmp_path / "parsed"))
+    assert sorted((r.open_dt, r.record) for r in broken.collect()) == [(row[:19], row) for row in rows[-2:]]
+    long, bad = wq.long_candles(read)
     got = sorted((r.symbol, r.datetime, r.open, r.volume) for r in long.collect())
     assert got == [
         ("ABC", dt.datetime(2024, 1, 1, 0), 1.0, 10.0),
