@@ -6,7 +6,9 @@ allowed ratio, whereas a line that many sites use once stays.
 
 Edited copies of one page share most of their lines too, and these are its
 content. So pages that hold a frequent line are compared by fingerprint with a
-few of them, and near copies count as one page.
+few of them, and near copies count as one page. Lines that most pages of the site
+have are left out of that comparison: a long menu makes thin pages alike, but
+not copies.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.fingerprints import fingerprint, likeness
+from candela.llm.groups import join_groups
 from candela.llm.stored import stored
 
 #: Pages of a line that its other pages are compared with. A group of copies
@@ -34,6 +37,15 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _place(site: Column) -> Column:
+    """A text for each site that is never null; pages without a site share one."""
+    return F.coalesce(F.concat(F.lit("="), site.cast("string")), F.lit(""))
+
+
+def _without(text: Column, lines: Column) -> Column:
+    return F.array_join(F.filter(_lines(text), lambda line: ~F.array_contains(lines, _key(line))), "\n")
+
+
 def _is_frequent(ratio: float, min_pages: int) -> Column:
     """Whether a line on n of total pages exceeds ``ratio``, and not by the chance of a few pages.
 
@@ -50,19 +62,21 @@ def _near(a: Column, b: Column) -> Column:
     return likeness(a, b) >= NEAR
 
 
-def _different_pages(documents: DataFrame, site: str, often: DataFrame) -> DataFrame:
-    """``often`` (site, line, n, total) with near copies counted once in n and total."""
-    lines = often.groupBy("site").agg(F.collect_list("line").alias("lines")).withColumnRenamed("site", "_site")
-    held = documents.join(lines, documents[site].eqNullSafe(F.col("_site"))).select(
-        F.col("_site").alias("site"), "text", F.array_intersect(F.transform(_lines(F.col("text")), _key), "lines").alias("held")
-    )
-    held = held.filter(F.size("held") > 0).select("site", F.xxhash64("text").alias("page"), fingerprint(F.col("text")).alias("print"), "held")
-    held = stored(held.dropDuplicates(["site", "page"]).select("site", "page", "print", F.explode("held").alias("line")), "pages-with-frequent-lines")
-    examples = held.groupBy("site", "line").agg(
-        F.array_distinct(F.array(*[F.min_by("print", F.xxhash64("page", F.lit(i))) for i in range(EXAMPLES)])).alias("examples")
-    ).withColumnsRenamed({"site": "_site", "line": "_line"})
+def _different_pages(pages: DataFrame, often: DataFrame) -> DataFrame:
+    """``often`` (place, line, n, total) with near copies counted once in n and total."""
+    sites = stored(often.groupBy("place").agg(
+        F.collect_list("line").alias("lines"), F.collect_list(F.when(F.col("n") * 2 > F.col("total"), F.col("line"))).alias("common"),
+        F.max("total").alias("size")), "sites-with-frequent-lines")
+    held = join_groups(pages, sites, ["place"], "size").select(
+        "place", "text", "common", F.array_intersect(F.transform(_lines(F.col("text")), _key), "lines").alias("held"))
+    held = held.filter(F.size("held") > 0).select(
+        "place", F.xxhash64("text").alias("page"), fingerprint(_without(F.col("text"), F.col("common"))).alias("print"), "held")
+    held = stored(held.dropDuplicates(["place", "page"]).select("place", "page", "print", F.explode("held").alias("line")), "pages-with-frequent-lines")
+    examples = stored(held.groupBy("place", "line").agg(
+        F.array_distinct(F.array(*[F.min_by("print", F.xxhash64("page", F.lit(i))) for i in range(EXAMPLES)])).alias("examples"),
+        F.count("*").alias("size")), "examples")
     apart = ~F.exists("examples", lambda example: _near(F.col("print"), example))
-    others = held.join(examples, F.col("site").eqNullSafe(F.col("_site")) & (F.col("line") == F.col("_line"))).groupBy("_site", "_line").agg(
+    others = join_groups(held, examples, ["place", "line"], "size").groupBy("place", "line").agg(
         F.count_if(apart).alias("others"), F.first("examples").alias("examples")
     )
     # Of examples that are near each other, the first counts.
@@ -70,27 +84,25 @@ def _different_pages(documents: DataFrame, site: str, often: DataFrame) -> DataF
         "examples", F.array().cast("array<string>"),
         lambda kept, example: F.when(F.exists(kept, lambda k: _near(k, example)), kept).otherwise(F.array_append(kept, example)),
     )
-    counted = others.select("_site", "_line", (F.col("others") + F.size(chosen)).alias("different"))
-    return often.join(counted, F.col("site").eqNullSafe(F.col("_site")) & (F.col("line") == F.col("_line"))).select(
-        "site", "line", F.col("different").alias("n"), (F.col("total") - F.col("n") + F.col("different")).alias("total")
+    counted = others.select("place", "line", (F.col("others") + F.size(chosen)).alias("different"))
+    return often.join(counted, ["place", "line"]).select(
+        "place", "line", F.col("different").alias("n"), (F.col("total") - F.col("n") + F.col("different")).alias("total")
     )
 
 
-def boilerplate_lines(documents: DataFrame, site: str, ratio: float, min_pages: int) -> DataFrame:
-    """One row per site with boilerplate: the site and ``lines``, the hashes of
-    those lines. A site has at most (lines per page / ratio) of them."""
-    documents = documents.filter(F.col("text").isNotNull())
-    pages = documents.select(
-        F.col(site).alias("site"), F.xxhash64("text").alias("page"), F.array_distinct(F.transform(_lines(F.col("text")), _key)).alias("keys")
-    )
-    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("total"))
-    counts = pages.select("site", "page", F.explode("keys").alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
-    counts = counts.filter((F.col("n") >= min_pages) & (F.col("line") != _key(F.lit("")))).withColumnRenamed("site", "_site")
+def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """One row per site with boilerplate: ``place`` and ``lines``, the hashes of those lines.
+
+    ``pages`` has place and text. A site has at most (lines per page / ratio) such lines.
+    """
+    pages = pages.filter(F.col("text").isNotNull())
+    keys = pages.select("place", F.xxhash64("text").alias("page"), F.array_distinct(F.transform(_lines(F.col("text")), _key)).alias("keys"))
+    totals = keys.select("place", "page").distinct().groupBy("place").agg(F.count("*").alias("total"))
+    counts = keys.select("place", "page", F.explode("keys").alias("line")).distinct().groupBy("place", "line").agg(F.count("*").alias("n"))
+    counts = counts.filter((F.col("n") >= min_pages) & (F.col("line") != _key(F.lit(""))))
     frequent = _is_frequent(ratio, min_pages)
-    often = stored(
-        counts.join(totals, F.col("_site").eqNullSafe(F.col("site"))).filter(frequent).select("site", "line", "n", "total"), "frequent-lines"
-    )
-    return _different_pages(documents, site, often).filter(frequent).groupBy("site").agg(F.collect_list("line").alias("lines"))
+    often = stored(counts.join(totals, "place").filter(frequent).select("place", "line", "n", "total"), "frequent-lines")
+    return _different_pages(pages, often).filter(frequent).groupBy("place").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_boilerplate(documents: DataFrame, site: str = "source", ratio: float = 0.08, min_pages: int = 3) -> DataFrame:
@@ -102,10 +114,11 @@ def drop_boilerplate(documents: DataFrame, site: str = "source", ratio: float =
     is merely copied keeps its lines. Blank lines stay, null texts stay null, and pages without
     a site form one site.
     """
-    found = boilerplate_lines(documents, site, ratio, min_pages)
-    text, lines = documents["text"], found["lines"]
-    kept = F.array_join(F.filter(_lines(text), lambda line: ~F.array_contains(lines, _key(line))), "\n")
-    text = F.when(lines.isNull(), text).otherwise(kept).alias("text")
-    return documents.join(found, documents[site].eqNullSafe(found["site"]), "left").select(
-        *[text if c == "text" else documents[c] for c in documents.columns]
-    )
+    place = _place(documents[site])
+    found = boilerplate_lines(documents.select(place.alias("place"), "text"), ratio, min_pages)
+    sizes = documents.groupBy(place.alias("place")).agg(F.count("*").alias("size"))
+    sites = stored(sizes.join(found, "place", "left"), "site-lines")
+    # A row travels as one value, so that its columns may have any names.
+    rows = join_groups(documents.select(F.struct(*documents.columns).alias("row"), place.alias("place")), sites, ["place"], "size")
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("lines")))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns])
