@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.llm.byte_pairs import merged
 from candela.llm.stored import stored
 from candela.llm.tables import keyed_texts
 from candela.operators.running import with_total_before
@@ -43,6 +44,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space next to a space, or a space at either end.
 BESIDE_SPACE = re.compile(r"\s | \s|^ | $")
 
+#: A long run of white space, which is one token piece but for the space before a word. The library's pattern matcher can't take it.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}(?=[^\S\x1c-\x1f]|\Z)")
+
 #: Words whose ids a worker remembers, about 200 bytes each.
 REMEMBERED = 1_000_000
 
@@ -75,11 +79,14 @@ class Encoder:
 
         with open(ranks, "rb") as lines:
             known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.special = special
+        self.special, self.ranks = special, known
         self.bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=known, special_tokens=special)
         self.words = _Words(self.bpe.encode_ordinary)
 
     def encode(self, text: str) -> bytes:
+        if run := LONG_SPACE.search(text):
+            ids = array("I", merged(run[0].encode(), self.ranks)).tobytes()
+            return self.encode(text[: run.start()]) + ids + self.encode(text[run.end() :])
         if BESIDE_SPACE.search(text) or any(name in text for name in self.special):
             return array("I", self.bpe.encode(text, allowed_special="all")).tobytes()
         first, *rest = text.split(" ")
