@@ -87,7 +87,7 @@ def template_purity(labelled: DataFrame, steps: Sequence[str], prior: float, str
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], depth: int = 3, variety: int = 50, least_purity: float = 0.2,
+    pages: DataFrame, rules: Sequence[Rule], depth: int | None = None, variety: int = 50, least_purity: float = 0.2,
     prior: float = 0.5, strength: float = 5.0, z: float = 2.0,
 ) -> DataFrame:
     """A verdict for each URL.
@@ -96,7 +96,12 @@ def judge_urls(
     path of the longest rule that fits, else null), verdict (the rule's, else
     block if the template's purity is below ``least_purity``, else allow) and
     template. A null URL, or one without ://, has an empty host and path.
+
+    Templates have ``depth`` path segments. Without it, they reach one below the
+    longest rule's path, so that no two rules judge URLs of one template differently.
     """
+    if depth is None:
+        depth = 1 + max((len([part for part in rule.path.split("/") if part]) for rule in rules), default=0)
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumns({"rule": _matched(rules, lambda r: r.host + r.path), "ruled": _matched(rules, lambda r: r.verdict)})
     urls = with_templates(urls, depth, variety)

@@ -15,7 +15,7 @@ from candela.llm.components import connected_components
 from candela.llm.fingerprints import fingerprint, likeness
 from candela.llm.mixing import curriculum, in_training_order
 from candela.llm.near_duplicates import near_duplicates
-from candela.llm.packing import best_fit, configurations, pack
+from candela.llm.packing import Encoder, best_fit, configurations, pack
 from candela.llm.passages import drop_repeated_passages
 from candela.llm.quality import quality_score, train
 from candela.llm.queries import edited_fingerprints, source_mix
@@ -193,6 +193,28 @@ def test_small_sites_lose_their_boilerplate(spark):
     assert got == {i: f"{body}\nfooter" if has and not sites[site][2] else body for i, (site, has, body) in enumerate(rows)}
 
 
+def test_thin_pages_lose_a_long_menu(spark):
+    rng = random.Random(10)
+    words = lambda n: " ".join(rng.choice("abcdefgh") + str(rng.randint(0, 999)) for _ in range(n))
+    menu = [words(10) for _ in range(10)]
+    bodies = [words(30) for _ in range(200)]
+    df = spark.createDataFrame([(i, "\n".join([*menu, body]), None, i, "x") for i, body in enumerate(bodies)],
+                               "doc_id long, text string, source string, lines int, place string")
+    got = drop_boilerplate(df)
+    assert got.columns == df.columns
+    assert {r.doc_id: (r.text, r.lines, r.place) for r in got.collect()} == {i: (body, i, "x") for i, body in enumerate(bodies)}
+
+
+def test_long_white_space_is_encoded(ranks):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
+    encoder = Encoder(ranks, {"<|endoftext|>": 50256})
+    for text in (" " * 5000 + "x", "a" + "\n" * 3000, "a \t" * 3 + "\t" * 2000 + " b" + " " * 1500 + "\x1c" + " " * 1200):
+        assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.encode("a" + " " * 1_000_000)) // 4 > 1000
+
+
 def test_packing_round_trip(docs, rows, ranks):
     from tokenizers import Tokenizer
 
