@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
 from candela.llm.groups import join_groups
-from candela.llm.rolling import BYTE_CODES, Stretches, mixed
+from candela.llm.rolling import Stretches, mixed, word_hashes
 from candela.llm.stored import stored
 from candela.llm.tables import keyed_texts
 from candela.llm.tiles import compared_here, in_tiles, smallest_reachable, with_chunks
@@ -53,7 +53,7 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> tuple[np.n
     text without words none.
     """
     begin, end, first = word_bounds(data, starts)
-    codes = Stretches(BYTE_CODES[LOWER[data]]).of(begin, end)
+    codes = word_hashes(LOWER[data], begin, end)
     counts = np.diff(first)
     number = np.where(counts < words, np.minimum(counts, 1), counts - words + 1)
     text = np.repeat(np.arange(len(counts)), number)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candela.llm.paths import PathRule, covered, with_repeated_spans
-from candela.llm.rolling import BYTE_CODES, Stretches
+from candela.llm.rolling import Stretches, word_hashes
 from candela.llm.words import byte_blocks, word_bounds
 
 OUT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
@@ -20,7 +20,7 @@ OUT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed",
 
 def word_codes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     begin, end, first = word_bounds(data, starts)
-    return Stretches(BYTE_CODES[data]).of(begin, end), first
+    return word_hashes(data, begin, end), first
 
 
 def _later_in_text(codes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -41,7 +41,7 @@ def _kept(window: int):
             ids = batch.column(0)
             for row, end, data, byte_starts in byte_blocks(batch.column(1)):
                 begin, close, starts = word_bounds(data, byte_starts)
-                codes = Stretches(BYTE_CODES[data]).of(begin, close)
+                codes = word_hashes(data, begin, close)
                 gone = covered(batch.column(2).slice(row, end - row), starts, window)
                 again = np.flatnonzero(_later_in_text(codes, starts, window))
                 depth = np.zeros(len(codes) + 1, np.int64)

@@ -56,6 +56,20 @@ class Stretches:
         return mixed((self.sums[length:] - self.sums[:count]) * self.unpowers[:count], salt)
 
 
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the words data[begin:end], which don't overlap.
+
+    Each byte is mixed with its place in the word before the sum. Running sums of
+    powers would do for short stretches, but some long words that mirror each other
+    get equal ones.
+    """
+    place = np.arange(len(data), dtype=np.uint64)
+    place -= np.repeat(np.append(np.zeros(1, begin.dtype), begin), np.diff(begin, prepend=0, append=len(data))).astype(np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(mixed(BYTE_CODES[data] + place * np.uint64(_BASE)), out=sums[1:])
+    return mixed(sums[end] - sums[begin])
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest of each ``width`` neighbouring values, by doubling."""
     if len(values) < width:

@@ -193,6 +193,17 @@ def test_small_sites_lose_their_boilerplate(spark):
     assert got == {i: f"{body}\nfooter" if has and not sites[site][2] else body for i, (site, has, body) in enumerate(rows)}
 
 
+def test_long_words_that_mirror_each_other_differ(spark):
+    # Letters by the parity of each place's one-bits: sums of powers can't tell the two apart.
+    first = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    second = first.translate(str.maketrans("ab", "ba"))
+    rest = [f"w{i}" for i in range(19)]
+    docs = spark.createDataFrame([(1, " ".join([first, *rest])), (2, " ".join([second, *rest])), (3, " ".join([first, *rest]))], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in drop_repeated_passages(docs).collect()} == {1: 0, 2: 0, 3: 20}
+    few = spark.createDataFrame([(1, first), (2, second), (3, first.upper())], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(few).collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_thin_pages_lose_a_long_menu(spark):
     rng = random.Random(10)
     words = lambda n: " ".join(rng.choice("abcdefgh") + str(rng.randint(0, 999)) for _ in range(n))
