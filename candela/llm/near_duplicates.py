@@ -4,11 +4,13 @@
    the keys of 32 bands; of each minimum only the low 4 bits are kept, packed
    into 64 bytes.
 2. Texts with equal sets are one class from here on.
-3. Classes that share a band key with the key's first class are tied to it;
-   the connected ties are groups that hold every candidate pair.
-4. Inside a group, equal nibbles of the packed signatures are counted and
-   corrected for chance (1 in 16). Pairs whose estimate could belong to a true
-   similarity at the threshold are confirmed on their full sets.
+3. Classes that share a band key are compared by their packed signatures:
+   equal nibbles are counted and corrected for chance (1 in 16). Pairs whose
+   estimate could belong to a true similarity at the threshold are tied.
+   Documents that merely share a passage collide in some bands, but are not
+   alike enough to be tied, so they don't chain into large groups.
+4. Connected ties are groups that hold every candidate pair. Such pairs are
+   confirmed on their full sets.
 
 A pair exactly at the threshold of 0.75 shares a band with probability
 1 - (1 - 0.75**4)**32 = 0.999995; the estimate's cut lies five standard errors
@@ -81,17 +83,22 @@ def packed(low: np.ndarray) -> np.ndarray:
     return nibbles[:, ::2] << 4 | nibbles[:, 1::2]
 
 
-def estimated_similarity(bits: np.ndarray) -> np.ndarray:
-    """Estimated Jaccard similarity of all pairs of packed signatures."""
-    longs = np.ascontiguousarray(bits).view(np.uint64)
-    differ = np.zeros((len(longs), len(longs)), np.int64)
-    for column in longs.T:
-        x = column[:, None] ^ column[None, :]
-        x |= x >> np.uint64(2)
-        x |= x >> np.uint64(1)
-        differ += np.bitwise_count(x & np.uint64(0x1111111111111111))
+def differing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many of 16 nibbles two 64-bit numbers differ."""
+    x = x ^ y
+    x |= x >> np.uint64(2)
+    x |= x >> np.uint64(1)
+    return np.bitwise_count(x & np.uint64(0x1111111111111111))
+
+
+def most_differences(percent: int) -> float:
+    """In how many minima two sets that are ``percent`` alike may differ: chance
+    makes unequal minima agree in 1 of 16 cases, and the estimate may lie five
+    standard errors below the threshold."""
+    goal = percent / 100
     chance = 1 / (1 << BITS)
-    return (1 - differ / HASHES - chance) / (1 - chance)
+    lowest = goal - 5 * np.sqrt(goal * (1 - goal) / HASHES) / (1 - chance)
+    return HASHES * (1 - chance) * (1 - lowest)
 
 
 def _prints(words: int):
@@ -134,14 +141,48 @@ def _sets(words: int):
     return task
 
 
+def _ties(percent: int):
+    """Ties alike classes of a band key. Rows come sorted by key and tile; a tile
+    whose rows a batch cuts in two waits for the next batch."""
+    most = most_differences(percent)
+
+    def alike(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, chunk = rows.doc_id.to_numpy(), rows.chunk.to_numpy()
+        tile = (rows[["key", "low", "high"]].diff() != 0).any(axis=1).cumsum().to_numpy()
+        across = (rows.low != rows.high).to_numpy()
+        bits = np.frombuffer(b"".join(rows.bits), np.uint64).reshape(len(ids), -1)
+        found, here, step = [], np.arange(len(ids) - 1), 1
+        while len(here := here[here + step < len(ids)]) and len(here := here[tile[here] == tile[here + step]]):
+            there = here + step
+            new = ~across[here] | (chunk[here] != chunk[there])
+            a, b = here[new], there[new]
+            near = sum(differing(bits[a, i], bits[b, i]).astype(np.int64) for i in range(bits.shape[1])) <= most
+            found.append((a[near], b[near]))
+            step += 1
+        a, b = (np.concatenate(side) for side in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+        best = smallest_reachable(np.append(a, b), np.append(b, a), ids)
+        return pd.DataFrame({"a": ids, "b": best})[best != ids].drop_duplicates()
+
+    def task(batches):
+        waiting = None
+        for batch in batches:
+            rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+            last = (rows[["key", "low", "high"]] == rows[["key", "low", "high"]].iloc[-1]).all(axis=1)
+            waiting = rows[last]
+            if not last.all():
+                yield alike(rows[~last])
+        if waiting is not None:
+            yield alike(waiting)
+
+    return task
+
+
 def _confirmed(percent: int):
     def links(tile: pd.DataFrame) -> pd.DataFrame:
         ids = tile.doc_id.to_numpy()
-        bits = np.frombuffer(b"".join(tile.bits), np.uint8).reshape(len(ids), -1)
-        goal = percent / 100
-        margin = 5 * np.sqrt(goal * (1 - goal) / HASHES) * 16 / 15
+        bits = np.frombuffer(b"".join(tile.bits), np.uint64).reshape(len(ids), -1)
         pairs = compared_here(tile.chunk.to_numpy(), tile.low.iat[0], tile.high.iat[0])
-        pairs &= estimated_similarity(bits) >= goal - margin
+        pairs &= sum(differing(x[:, None], x[None, :]).astype(np.int64) for x in bits.T) <= most_differences(percent)
         rows = np.flatnonzero(pairs.any(1))
         sets = [np.frombuffer(tile.shingles.iat[i], np.uint64) for i in rows]
         if not sets:
@@ -161,13 +202,25 @@ def _confirmed(percent: int):
             has[owner[a:b], column[a:b] - begin] = 1
             both += has @ has.T
         linked = pairs[np.ix_(rows, rows)] & (100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
-        best = smallest_reachable(linked, ids[rows])
+        best = smallest_reachable(*np.nonzero(linked), ids[rows])
         moved = best != ids[rows]
         return pd.DataFrame({"a": ids[rows][moved], "b": best[moved]})
 
     return links
 
 
+def candidate_groups(prints: DataFrame, percent: int = 75, tile: int = 256) -> DataFrame:
+    """doc_id and component of all documents that seem alike enough to another:
+    both share a band key and their signatures differ in few places. ``prints``
+    has doc_id, bands and bits and is read more than once."""
+    keys = prints.select("doc_id", F.explode("bands").alias("key"))
+    shared = stored(keys.join(keys.groupBy("key").count().filter("count > 1"), "key", "left_semi"), "shared-keys")
+    dealt = in_tiles(with_chunks(shared, "key", "doc_id", tile).join(prints.select("doc_id", "bits"), "doc_id"))
+    place = ["key", "low", "high"]
+    ties = dealt.repartition(*place).sortWithinPartitions(*place).mapInPandas(_ties(percent), "a long, b long")
+    return connected_components(ties).withColumnRenamed("node", "doc_id")
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75, tile: int = 256) -> DataFrame:
     """Groups documents whose shingle sets overlap by at least ``percent``.
 
@@ -186,12 +239,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75, til
     some = prints.filter("n_shingles > 0")
     classes = stored(some.groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "classes")
     first = classes.select(F.col("class_id").alias("doc_id")).distinct()
-    keys = some.join(first, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("key"))
-    heads = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last")
-    groups = stored(
-        connected_components(keys.join(heads, "key").select("a", F.col("doc_id").alias("b"))).withColumnRenamed("node", "doc_id"),
-        "candidate-groups",
-    )
+    groups = stored(candidate_groups(some.join(first, "doc_id", "left_semi"), percent, tile), "candidate-groups")
     dealt = with_chunks(groups, "component", "doc_id", tile).join(some.select("doc_id", "bits"), "doc_id")
     sets = (
         texts.join(dealt, "doc_id").select("doc_id", "text", "component", "bits", "chunk", "chunks")

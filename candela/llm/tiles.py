@@ -43,10 +43,10 @@ def compared_here(chunk: np.ndarray, low: int, high: int) -> np.ndarray:
     return (chunk[:, None] != chunk[None, :]) if low != high else ~np.eye(len(chunk), dtype=bool)
 
 
-def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each row reaches through a symmetric link matrix."""
+def smallest_reachable(rows: np.ndarray, others: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that each row reaches over links, given as two arrays of
+    row numbers that hold every link in both directions."""
     best = ids.copy()
-    rows, others = np.nonzero(linked)
     while len(rows):
         new = best.copy()
         np.minimum.at(new, rows, best[others])

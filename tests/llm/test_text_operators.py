@@ -14,7 +14,7 @@ from candela.llm.byte_repeats import drop_repeated_bytes
 from candela.llm.components import connected_components
 from candela.llm.fingerprints import fingerprint, likeness
 from candela.llm.mixing import curriculum, in_training_order
-from candela.llm.near_duplicates import near_duplicates
+from candela.llm.near_duplicates import _prints, candidate_groups, near_duplicates
 from candela.llm.packing import Encoder, best_fit, configurations, pack
 from candela.llm.passages import drop_repeated_passages
 from candela.llm.quality import quality_score, train
@@ -103,6 +103,17 @@ def test_near_duplicates_in_one_and_in_many_tiles(docs, rows):
         assert {k: (got[k].n_shingles, got[k].component_id) for k in sets} == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_a_shared_footer_makes_no_candidates(spark):
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    footer = " ".join(word() for _ in range(60))
+    texts = [" ".join(word() for _ in range(90)) + " " + footer for _ in range(600)]
+    texts += [text.replace(" ", " new ", 1) for text in texts[:5]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = docs.mapInArrow(_prints(5), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits binary")
+    assert {r.doc_id: r.component for r in candidate_groups(prints).collect()} == {k: k % 600 for i in range(5) for k in (i, 600 + i)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
