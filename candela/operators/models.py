@@ -90,6 +90,14 @@ def logistic(max_iter: int = 1000, strength: float = 1.0) -> Classifier:
     return fit
 
 
+def on_columns(fit: Classifier, columns: Sequence[int]) -> Classifier:
+    """``fit`` on some of the features only, given by their places."""
+    def fit_some(x: np.ndarray, y: np.ndarray):
+        score = fit(x[:, columns], y)
+        return lambda rows: score(rows[:, columns])
+    return fit_some
+
+
 def naive_bayes(x: np.ndarray, y: np.ndarray):
     """Independent normal features per label; variances are raised by 1e-9."""
     parts = [(np.log((y == k).mean()), x[y == k].mean(0), x[y == k].var(0) + 1e-9) for k in (0, 1)]
