@@ -105,6 +105,31 @@ def test_every_node_takes_the_best_cut():
     assert nodes > 3
 
 
+def test_sums_of_the_larger_side_are_exact():
+    """A shallow tree's cuts are those of sums over all rows, and it says where every row went, also one left out."""
+    rng = np.random.default_rng(8)
+    bins, g, h = rng.integers(0, 8, (300, 4)), rng.normal(size=300), rng.integers(0, 3, 300).astype(float)
+    tree, leaf = trees.grow_shallow(bins.T + 8 * np.arange(4)[:, None], 8, g * (h > 0), h, 3)
+    assert (leaf == tree.leaves(bins)).all()
+    inside = {0: np.arange(300)}
+    while inside:
+        node, rows = inside.popitem()
+        total = g[rows] @ (h[rows] > 0), h[rows].sum()
+        assert tree.value[node] == pytest.approx(total[0] / (total[1] + 1), abs=1e-7)
+        if tree.child[node] == node:
+            continue
+        worth = {}
+        for j in range(4):
+            for b in range(8):
+                sides = [rows[bins[rows, j] <= b], rows[bins[rows, j] > b]]
+                if min(h[s].sum() for s in sides) >= 1:
+                    worth[j, b] = sum((g[s] @ (h[s] > 0)) ** 2 / (h[s].sum() + 1) for s in sides)
+        assert worth[tree.feature[node], tree.cut[node]] == pytest.approx(max(worth.values()))
+        right = bins[rows, tree.feature[node]] > tree.cut[node]
+        inside |= {tree.child[node]: rows[~right], tree.child[node] + 1: rows[right]}
+    assert len(tree.value) > 7
+
+
 def test_constant_features_and_single_rows_make_leaves():
     assert len(trees.grow(np.zeros((5, 2), int), 4, np.arange(5.0), np.ones(5), 9).value) == 1
     score = trees.random_forest(ModelParams(forest_trees=3))(np.array([[1.0], [2.0]]), np.array([0.0, 1.0]))
