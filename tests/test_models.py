@@ -130,6 +130,16 @@ def test_sums_of_the_larger_side_are_exact():
     assert len(tree.value) > 7
 
 
+def test_trees_grown_together_are_those_grown_alone():
+    rng = np.random.default_rng(9)
+    bins, y = rng.integers(0, 16, (200, 5)), rng.integers(0, 2, 200)
+    times = rng.integers(0, 3, (4, 200)).astype(float)
+    together = trees.grow(bins, 16, times * y, times, 30)
+    for root in range(4):
+        alone = trees.grow(bins, 16, times[root] * y, times[root], 30)
+        assert (together.value[together.leaves(bins, root)] == alone.value[alone.leaves(bins)]).all()
+
+
 def test_constant_features_and_single_rows_make_leaves():
     assert len(trees.grow(np.zeros((5, 2), int), 4, np.arange(5.0), np.ones(5), 9).value) == 1
     score = trees.random_forest(ModelParams(forest_trees=3))(np.array([[1.0], [2.0]]), np.array([0.0, 1.0]))
