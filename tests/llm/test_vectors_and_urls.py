@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from candela.llm import near_vectors as near_vectors_module
 from candela.llm.near_vectors import near_vectors
 from candela.llm.url_filter import Rule, judge_urls
 
@@ -41,6 +42,16 @@ def test_near_vectors_in_a_label_much_larger_than_a_block(spark):
     assert got >= 0.995 * 1500
 
 
+def test_labels_of_all_sizes_go_through_the_passes(spark, monkeypatch):
+    seen, links = [], near_vectors_module._window_links
+    monkeypatch.setattr(near_vectors_module, "_window_links", lambda units, kinds, *rest: seen.extend(kinds.collect()) or links(units, kinds, *rest))
+    # Label 2 repeats one id so often that a sample by ids can miss it.
+    rows = [(i, [1.0, float(i)], int(i > 2)) for i in range(40)] + [(99, [1.0, 1.0], 2)] * 600
+    got = {r.vec_id: r.component_id for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert {r.kind for r in seen} == {"2/0", "2/1", "2/2"} and all(r.passes >= 8 for r in seen)
+    assert [got[i] for i in (0, 1, 2, 3, 39, 99)] == [0, 1, 1, 3, 3, 99]
+
+
 def test_url_verdicts(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("allow", "shop.com", "/help/"), Rule("block", "com", "/de/")]
     rng = random.Random(6)
