@@ -4,6 +4,7 @@ import pytest
 
 from candela.operators import bars as bar_ops
 from candela.operators import curation
+from candela.plans import pipeline
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -72,3 +73,10 @@ def test_current_version_rules(spark):
     # Row order does not matter.
     shuffled = df.orderBy("close").repartition(5)
     assert sorted(curation.curated_candles(shuffled).collect()) == sorted(curation.curated_candles(df).collect())
+
+
+def test_partitions_by_series_follow_the_rows(spark):
+    """Features are much wider than candles, so the candles' size must not decide how many share a task."""
+    few = spark.createDataFrame([("v", "p", 1)], "venue string, pair string, n int")
+    parts = [pipeline.by_series(few, pipeline.PARTITION_ROWS * n).rdd.getNumPartitions() for n in (1, 50, 500)]
+    assert parts == [spark.sparkContext.defaultParallelism, 50, 500]
