@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from candela.llm.byte_pairs import Encoder, decoded, encoded, merged
+from candela.llm.byte_pairs import Encoder, decoded, encoded, merged, merged_long, merged_word
 from candela.llm.hard_negatives import hard_negatives
 from candela.llm.periodic_runs import collapse_runs, occurrences, runs
 
@@ -108,7 +108,7 @@ def test_merges_take_the_lowest_leftmost_pair():
                 break
             i = min(pairs)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        assert merged(piece, ranks) == [ranks[p] for p in parts]
+        assert merged(piece, ranks) == merged_word(piece, ranks) == merged_long(piece, ranks) == [ranks[p] for p in parts]
 
 
 def _mined(rows, anchors, k, share):
