@@ -66,9 +66,10 @@ def with_features(bars: DataFrame, keys: Sequence[str], order: str,
     """Bars plus the 31 feature columns; names follow the 4-hour preset."""
     keys = list(keys)
     names = FOUR_HOUR
+    # Every window copies whole rows, so the exponential averages, which take the most windows
+    # and sort rows anew, come first, while rows are narrow.
     out = ind.row_index(bars, keys, order)
-    out = ind.with_roc(out, keys, order, windows.roc, _names("roc_", names.roc))
-    out = ind.with_log_return(out, keys, order, "_log_return")
+    out = ind.with_gains(out, keys, order)
 
     # Price EMAs, MACD's fast and slow EMAs and RSI smoothing share one
     # segmented scan (they all start at the series' first row).
@@ -76,10 +77,10 @@ def with_features(bars: DataFrame, keys: Sequence[str], order: str,
     sn, ln = names.ema_pair
     fast, slow, sig = windows.macd
     macd_raw = ("_macd_fast_raw", "_macd_slow_raw")
-    out = ind.with_gains(out, keys, order)
     specs = {"_ema_s": ("close", 2.0 / (short + 1)), "_ema_l": ("close", 2.0 / (long_ + 1))}
     specs.update(macd_specs(fast, slow, macd_raw))
-    specs.update(ind.rsi_smoothing_specs(windows.rsi))
+    smoothed = ind.rsi_smoothing_specs(windows.rsi)
+    specs.update(smoothed)
     out = exp_smooth(out, keys, order, specs, "_rn")
     ema_s = F.when(F.col("_rn") >= short - 1, F.col("_ema_s"))
     ema_l = F.when(F.col("_rn") >= long_ - 1, F.col("_ema_l"))
@@ -89,23 +90,27 @@ def with_features(bars: DataFrame, keys: Sequence[str], order: str,
         f"ema_ratio_{sn}_{ln}": F.try_divide(ema_s, ema_l) - 1.0,
         **{name: ind.rsi_from_smoothed(f"_su_{n}", f"_sd_{n}", "_rn", n)
            for name, n in zip(rsi_names, windows.rsi)},
-    })
+    }).drop("_ema_s", "_ema_l", "_gain", "_loss", *smoothed)
+    out = with_macd(out, keys, order, fast, slow, sig, windows.lag, raw=macd_raw)
+
+    # The others look at nearby rows, and most of them share one window.
+    out = ind.with_cci(out, keys, order, windows.cci, windows.cci_constant,
+                       _names("cci_", names.cci))
     w = series_window(keys, order)
     out = out.withColumns(
         {f"{name}_lag{windows.lag}": F.lag(name, windows.lag).over(w) for name in rsi_names}
     )
-    out = with_macd(out, keys, order, fast, slow, sig, windows.lag, raw=macd_raw)
-    out = ind.with_cci(out, keys, order, windows.cci, windows.cci_constant,
-                       _names("cci_", names.cci))
+    out = ind.with_roc(out, keys, order, windows.roc, _names("roc_", names.roc))
+    out = ind.with_volume_features(
+        out, keys, order, windows.volume_mean, windows.volume_change, windows.volume_eps,
+        f"net_volume_{names.volume_mean}", _names("vol_change_", names.volume_change))
     out = ind.with_bollinger(out, keys, order, windows.bollinger, windows.bollinger_devs,
                              _names("bb_pctb_", names.bollinger), _names("bb_bw_", names.bollinger))
+    out = ind.with_log_return(out, keys, order, "_log_return")
     out = ind.with_stochastic(out, keys, order, windows.stochastic, windows.smooth,
                               [str(n) for n in names.stochastic])
     out = ind.with_volatility(out, keys, order, windows.volatility, "_log_return",
                               f"volatility_{names.volatility}")
-    out = ind.with_volume_features(
-        out, keys, order, windows.volume_mean, windows.volume_change, windows.volume_eps,
-        f"net_volume_{names.volume_mean}", _names("vol_change_", names.volume_change))
     # Extreme prices can overflow any of the ratios and sums above.
     return out.withColumns({c: finite(c) for c in FEATURE_COLUMNS})
 

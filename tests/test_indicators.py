@@ -6,7 +6,7 @@ import pytest
 
 from candela.config import FEATURE_COLUMNS, FeatureWindows
 from candela.operators import indicators as ind
-from candela.operators.features import feature_matrix
+from candela.operators.features import feature_matrix, with_features
 from candela.operators.windows import exp_smooth
 
 T0 = dt.datetime(2024, 1, 1)
@@ -156,3 +156,11 @@ def test_features_of_extreme_prices_are_finite_or_missing(spark):
     rows = feature_matrix(bars, ["venue", "pair"], "bar_start").collect()
     assert len(rows) == 200 and any(r.roc_1 is not None for r in rows) and any(r.roc_1 is None for r in rows[1:])
     assert all(r[c] is None or math.isfinite(r[c]) for r in rows for c in FEATURE_COLUMNS)
+
+
+def test_rows_are_sorted_before_they_grow_wide(spark, capsys):
+    """Exponential averages sort rows anew, which indicators over nearby rows need not pass through."""
+    with_features(_bars(spark, [("a", CLOSES, VOLUMES, 1.0)]), ["s"], "t").explain()
+    plan = capsys.readouterr().out
+    assert "roc_42" in plan and "Sort [" in plan
+    assert "roc_42" not in plan[plan.index("Sort ["):]
