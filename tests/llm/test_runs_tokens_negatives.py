@@ -87,6 +87,14 @@ def test_ids_equal_those_of_the_library(spark, ranks, encoder):
     assert encoded(docs.limit(0), ranks).count() == 0
 
 
+def test_workers_remember_few_texts(ranks):
+    encoder = Encoder(ranks)
+    for i in range(300_000):
+        encoder.encode(str(i))
+    assert len(encoder) + len(encoder.older) <= 250_000
+    assert encoder["7"] == Encoder(ranks)["7"]
+
+
 def test_very_long_white_space(encoder):
     ids = np.frombuffer(encoder.encode(" " * 1_000_000 + "x"), "<u4")
     words = {i: token for token, i in encoder.ranks.items()}
