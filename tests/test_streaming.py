@@ -65,3 +65,12 @@ def test_latest_candle_stream_restarts_and_matches_batch(spark, tmp_path):
     key = ["venue", "pair", "open_time"]
     assert [tuple(r) for r in got.select(*want.columns).orderBy(*key).collect()] == \
            [tuple(r) for r in want.orderBy(*key).collect()]
+
+
+def test_state_lies_on_disk_and_settings_are_kept(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / d) for d in ("landing", "table", "ckpt"))
+    _feed(spark).write.parquet(landing)
+    before = {key: spark.conf.get(key, None) for key in streams.STATE_ON_DISK}
+    streams.run_latest_candles(spark, landing, table, ckpt)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert {key: spark.conf.get(key, None) for key in streams.STATE_ON_DISK} == before
