@@ -43,6 +43,16 @@ def scaled_folds(labelled: DataFrame, params: ValidationParams = ValidationParam
     return scaling.standard_scaled(f, pl.FOLD_KEYS, FEATURE_COLUMNS)
 
 
+def scaled_from_store(labelled: DataFrame, out: str, params: ValidationParams = ValidationParams()) -> DataFrame:
+    """``scaled_folds`` of labelled rows that are written once under ``out``.
+
+    Features and folds both fill a task's memory. With the rows stored in between
+    no task holds both, and the rows in folds, not the candles, decide how many tasks share them.
+    """
+    stored = stored_dataset(labelled, out)
+    return scaled_folds(pl.by_series(stored, params.n_splits * stored.count()), params)
+
+
 def fitted_predictions(scaled: DataFrame, classifiers: Classifiers, out: str, save_every: int = 4096) -> DataFrame:
     """Test-row scores of every (series, fold) and classifier, kept under ``out``.
 
@@ -72,7 +82,7 @@ def fitted_predictions(scaled: DataFrame, classifiers: Classifiers, out: str, sa
 
 def _stored_scaled(labelled: DataFrame, out: str, validation: ValidationParams = ValidationParams()) -> DataFrame:
     """The scaled folds written once; model fits read them instead of recomputing features."""
-    return write_once(scaled_folds(labelled, validation), f"{out}/scaled", cluster_by=["venue", "pair"],
+    return write_once(scaled_from_store(labelled, out, validation), f"{out}/scaled", cluster_by=["venue", "pair"],
                       sort_by=["venue", "pair", "fold", "bar_start"])
 
 

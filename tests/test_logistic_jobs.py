@@ -1,5 +1,6 @@
 """Jobs around the fitted models, with small folds, against plain recomputation."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -10,7 +11,7 @@ from candela.operators import models
 from candela.plans import logistic, wide_export
 from candela.plans import pipeline as pl
 from candela.plans import queries as q
-from candela.plans.models import scaled_folds, study_models
+from candela.plans.models import scaled_folds, scaled_from_store, study_models
 from candela.sources.files import write_table
 
 FOLDS = ValidationParams(n_splits=5, test_size=20, min_train=60)
@@ -131,3 +132,20 @@ def test_monthly_models_learn_from_all_series_before_the_month(frame, tmp_path):
     assert seen and seen == len(got)
     first = rows.bar_start.min().to_period("M")
     assert seen == (rows.bar_start.dt.to_period("M") > first).sum()
+
+
+def test_folds_are_made_from_stored_rows(spark, tmp_path):
+    """The task that copies rows into folds doesn't compute their features, too."""
+    rng, start = np.random.default_rng(4), dt.datetime(2024, 1, 1)
+    rows = [("v1", pair, start + dt.timedelta(hours=4 * i), float(5 + rng.random()), i % 2, *rng.normal(size=len(FEATS)).tolist())
+            for pair, n in (("AAAUSDT", 170), ("BBBUSDT", 190), ("CCCUSDT", 30)) for i in range(n)]
+    columns = ", ".join(f"{c} double" for c in FEATS)
+    labelled = spark.createDataFrame(rows, f"venue string, pair string, bar_start timestamp_ntz, close double, label int, {columns}")
+    got = scaled_from_store(labelled, str(tmp_path / "job"), FOLDS)
+    files = got.inputFiles()
+    assert files and all("/job/dataset/" in f for f in files)
+    order = ["pair", "fold", "bar_start"]
+    got, want = (df.toPandas().sort_values(order).reset_index(drop=True) for df in (got, scaled_folds(labelled, FOLDS)))
+    assert set(got.pair) == {"AAAUSDT", "BBBUSDT"}
+    assert got[[*order, "role", "label"]].equals(want[[*order, "role", "label"]])
+    assert np.allclose(got[FEATS], want[FEATS], rtol=0, atol=1e-9)
